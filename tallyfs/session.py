@@ -88,3 +88,26 @@ def ensure_local_dir(uri: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Python-side operators (``mapInArrow``, ``applyInPandas``) refer to
+    functions of this package by module name, so the workers need it on
+    their path even when the driver was started from elsewhere.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="tallyfs-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "tallyfs"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tallyfs")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

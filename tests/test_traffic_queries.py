@@ -28,3 +28,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_packed_import(spark, sf001):
+    from tallyfs.plans import packed
+    assert_same(packed.packed_kpi_import(spark, sf001), sf001, packed.PACKED_IMPORT_SQL)
+    assert_same(packed.packed_to_text_export(spark, sf001), sf001, packed.PACKED_TEXT_EXPORT_SQL)
