@@ -111,3 +111,16 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="tallyfs")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it has fewer input
+    partitions than cores (a few large files); otherwise leave it as read.
+
+    Used before Python-side stages whose cost is per row of content, so a
+    small table stored as one file still uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
