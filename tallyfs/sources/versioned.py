@@ -86,9 +86,11 @@ class VersionedTable:
         return out
 
     def read(self, schema=None) -> DataFrame | None:
+        """The current version, or None before the first commit (or, given
+        ``schema``, an empty table of that schema)."""
         v = self.version()
         if v == 0:
-            return None
+            return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
