@@ -82,8 +82,9 @@ def flow_record_dedup(flows: DataFrame) -> DataFrame:
     """One current version per record id: the row with the latest ``received_at``.
 
     ``max(struct(received_at, ...))`` is an ordinary aggregate, so it is
-    combined map-side; ties on ``received_at`` resolve deterministically by
-    the remaining columns.
+    combined map-side and a record id repeated many times costs one partial
+    row per task. Ties on ``received_at`` resolve deterministically to the
+    greatest row by (ts, key, counters), nulls lowest.
     """
     rest = [c for c in FLOW_COLUMNS if c not in ("record_id", "received_at")]
     latest = F.max(F.struct(F.col("received_at"), *[F.col(c) for c in rest])).alias("v")

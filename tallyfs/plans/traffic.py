@@ -233,7 +233,9 @@ def top_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 FLOW_DEDUP_SQL = """
 SELECT record_id, received_at, ts, key, up_pack_num, down_pack_num, up_payload, down_payload
 FROM flow_records
-QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, ts DESC NULLS LAST,
+    key DESC NULLS LAST, up_pack_num DESC NULLS LAST, down_pack_num DESC NULLS LAST,
+    up_payload DESC NULLS LAST, down_payload DESC NULLS LAST) = 1
 """
 
 
