@@ -18,13 +18,16 @@ from tallyfs.session import checkpoint_root
 def unique_entries(entries: DataFrame, columns=None, key: str = "entry_id") -> DataFrame:
     """Drop repeated listing rows (rows equal in ``key`` are copies).
 
-    Columns are pruned first so only what the caller needs is shuffled;
-    dropDuplicates plans as an aggregate with map-side combining.
+    Columns are pruned first so only what the caller needs is shuffled.
+    Because repeated rows are exact copies, a ``distinct`` over the key plus
+    the needed columns equals one row per key; it plans as a hash aggregate
+    combined map-side (``dropDuplicates`` on the key alone would fall back to
+    a sort-based aggregate for the string columns).
     """
     if columns:
         cols = list(dict.fromkeys([key] + list(columns)))
         entries = entries.select(*cols)
-    return entries.dropDuplicates([key])
+    return entries.distinct()
 
 
 def is_file() -> Column:
