@@ -38,7 +38,7 @@ def files_of(entries: DataFrame) -> DataFrame:
     return entries.filter(is_file())
 
 
-def dir_usage(entries: DataFrame, roots: DataFrame) -> DataFrame:
+def dir_usage(entries: DataFrame, roots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Total bytes of all files below every directory and root, in one pass.
 
     Each file contributes its length to every ancestor between its root and
@@ -49,7 +49,8 @@ def dir_usage(entries: DataFrame, roots: DataFrame) -> DataFrame:
     empty ones get 0. Symlinks are neither counted nor followed.
 
     ``roots`` has ``root_id`` and ``root``; it is the small dimension of
-    storage roots and is joined by ``root_id``.
+    storage roots and is joined by ``root_id``. ``only`` (one column of
+    folder paths) limits the result to those folders.
     """
     files = files_of(entries).select("root_id", "path", "length")
     located = files.join(roots.select("root_id", "root"), "root_id")
@@ -61,10 +62,16 @@ def dir_usage(entries: DataFrame, roots: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda i: F.when(i == 0, F.col("root")).otherwise(
             F.concat(F.col("root"), F.lit("/"), F.array_join(F.slice(parts, 1, i), "/"))))
-    sums = (located.select(F.explode(ancestors).alias("dir"), "length")
-            .groupBy("dir").agg(F.sum("length").alias("total_bytes")))
+    pairs = located.select(F.explode(ancestors).alias("dir"), "length")
     dirs = (entries.filter(F.col("is_dir")).select(F.col("path").alias("dir"))
             .unionByName(roots.select(F.col("root").alias("dir"))).distinct())
+    if only is not None:
+        # totals for a given set of folders only: filter the (folder, length)
+        # pairs before they are shuffled
+        wanted = only.select(F.col(only.columns[0]).alias("dir")).distinct()
+        pairs = pairs.join(wanted, "dir", "left_semi")
+        dirs = dirs.join(wanted, "dir", "left_semi")
+    sums = pairs.groupBy("dir").agg(F.sum("length").alias("total_bytes"))
     return (dirs.join(sums, "dir", "left")
             .select("dir", F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes")))
 
