@@ -41,37 +41,38 @@ def files_of(entries: DataFrame) -> DataFrame:
 def dir_usage(entries: DataFrame, roots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Total bytes of all files below every directory and root, in one pass.
 
-    Each file contributes its length to every ancestor between its root and
-    its parent: the ancestors are generated from the path relative to the
-    file's root (``explode`` of the path prefixes) and summed with one
-    aggregation, combined map-side so a crowded directory costs one partial
-    row per task. Directories and roots are then left-joined to the sums, so
-    empty ones get 0. Symlinks are neither counted nor followed.
+    Two aggregation levels keep the work proportional to folders, not files:
+    first the files are summed per parent folder (combined map-side, so a
+    crowded folder costs one partial row per task), then each folder's
+    direct sum is added to the folder and all its ancestors up to its root
+    (an ``explode`` of the path prefixes relative to the root) and summed
+    again. Directories and roots are left-joined to the sums, so empty ones
+    get 0. Symlinks are neither counted nor followed.
 
     ``roots`` has ``root_id`` and ``root``; it is the small dimension of
     storage roots and is joined by ``root_id``. ``only`` (one column of
     folder paths) limits the result to those folders.
     """
-    files = files_of(entries).select("root_id", "path", "length")
-    located = files.join(roots.select("root_id", "root"), "root_id")
-    rel = F.substring(F.col("path"), F.length("root") + 2, 1 << 30)
+    direct = (files_of(entries).groupBy("root_id", "parent")
+              .agg(F.sum("length").alias("direct_bytes")))
+    located = direct.join(roots.select("root_id", "root"), "root_id")
+    rel = F.substring(F.col("parent"), F.length("root") + 2, 1 << 30)
     parts = F.split(rel, "/", -1)
-    # prefixes of the relative path that name directories: the root itself
-    # (0 components) up to the parent (all but the last component)
+    depth = F.when(F.col("parent") == F.col("root"), F.lit(0)).otherwise(F.size(parts))
+    # the root itself (0 components) down to the parent folder (all components)
     ancestors = F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
+        F.sequence(F.lit(0), depth),
         lambda i: F.when(i == 0, F.col("root")).otherwise(
             F.concat(F.col("root"), F.lit("/"), F.array_join(F.slice(parts, 1, i), "/"))))
-    pairs = located.select(F.explode(ancestors).alias("dir"), "length")
-    dirs = (entries.filter(F.col("is_dir")).select(F.col("path").alias("dir"))
+    pairs = located.select(F.explode(ancestors).alias("dir"), "direct_bytes")
+    dirs = (entries.filter(F.col("is_dir") & ~F.col("is_symlink")).select(F.col("path").alias("dir"))
             .unionByName(roots.select(F.col("root").alias("dir"))).distinct())
     if only is not None:
-        # totals for a given set of folders only: filter the (folder, length)
-        # pairs before they are shuffled
+        # totals for a given set of folders only: filter the pairs before they shuffle
         wanted = only.select(F.col(only.columns[0]).alias("dir")).distinct()
         pairs = pairs.join(wanted, "dir", "left_semi")
         dirs = dirs.join(wanted, "dir", "left_semi")
-    sums = pairs.groupBy("dir").agg(F.sum("length").alias("total_bytes"))
+    sums = pairs.groupBy("dir").agg(F.sum("direct_bytes").alias("total_bytes"))
     return (dirs.join(sums, "dir", "left")
             .select("dir", F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes")))
 

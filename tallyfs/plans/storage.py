@@ -36,7 +36,7 @@ GROUP BY d.dir
 
 def directory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total file bytes below every directory and root, at any depth."""
-    e = entries(spark, tables_dir, ["root_id", "path", "is_dir", "is_symlink", "length"])
+    e = entries(spark, tables_dir, ["root_id", "path", "parent", "is_dir", "is_symlink", "length"])
     return C.dir_usage(e, roots(spark, tables_dir))
 
 
