@@ -3,7 +3,7 @@
 import pytest
 
 from tallyfs.plans import storage as P
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.directory_usage, P.DIRECTORY_USAGE_SQL),
