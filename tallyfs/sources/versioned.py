@@ -22,6 +22,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stored(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker
+    exists), checked through the session's Hadoop file system."""
+    return _FS(spark, path).exists(f"{path.rstrip('/')}/_SUCCESS")
+
+
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
