@@ -121,7 +121,9 @@ def spread(df):
     partitions than cores (a few large files); otherwise leave it as read.
 
     Used before Python-side stages whose cost is per row of content, so a
-    small table stored as one file still uses every core.
+    small table stored as one file still uses every core. Meant for
+    DataFrames read straight from files (or from a checkpoint): counting the
+    partitions of a plan that contains a shuffle would run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
