@@ -139,3 +139,18 @@ def test_copy_actions(spark):
     assert got[12][1] == "error_missing" and got[14][1] == "error_missing"
     assert got[13] == ("relative/x", "error_invalid_target")
     assert len(got) == 14
+
+
+def test_export_without_overwrite_is_idempotent(spark, scratch):
+    df = spark.createDataFrame([("a/x", b"new"), ("a/y", b"same")], "rel_path string, content binary")
+    target = os.path.join(scratch, "out")
+    os.makedirs(os.path.join(target, "a"))
+    with open(os.path.join(target, "a", "x"), "wb") as f:
+        f.write(b"old")
+    first = {r.rel_path: r.status for r in export_files(df, target, os.path.join(scratch, "r1"),
+                                                        overwrite=False).collect()}
+    again = {r.rel_path: r.status for r in export_files(df, target, os.path.join(scratch, "r2"),
+                                                        overwrite=False).collect()}
+    assert first == again == {"a/x": "exists", "a/y": "written"}
+    with open(os.path.join(target, "a", "x"), "rb") as f:
+        assert f.read() == b"old"
