@@ -154,3 +154,28 @@ def test_export_without_overwrite_is_idempotent(spark, scratch):
     assert first == again == {"a/x": "exists", "a/y": "written"}
     with open(os.path.join(target, "a", "x"), "rb") as f:
         assert f.read() == b"old"
+
+
+def test_merge_gives_listed_empty_folders_an_empty_file(spark, tree, scratch):
+    dirs = spark.createDataFrame([("t",), ("t/void",)], "dir string")
+    report = {r.rel_path: r for r in merge_files(blobs_of(spark, tree), os.path.join(scratch, "m"),
+                                                  os.path.join(scratch, "r"), b"\n", dirs=dirs).collect()}
+    assert report["t/void"].length == 0 and report["t/void"].status == "written"
+    assert os.path.getsize(report["t/void"].target) == 0
+    assert report["t"].length == 2 + 2 + 3 + 3 + 1
+
+
+def test_text_output(spark, scratch):
+    from tallyfs.sources.kpi_text import kpi_write_tsv
+    schema = "key string, up_pack_num long, down_pack_num long, up_payload long, down_payload long, route int"
+    df = spark.createDataFrame([(" k ", 1, 2, 3, -4, 1), ("13800000000", 0, 0, 0, 0, 0)], schema)
+    kpi_write_tsv(df, os.path.join(scratch, "keyed"))
+    back = spark.read.option("lineSep", "\n").text(os.path.join(scratch, "keyed"))
+    assert sorted((r.route, r.value) for r in back.collect()) == [(0, "13800000000\t0\t0\t0\t0"),
+                                                                 (1, " k \t1\t2\t3\t-4")]
+    kpi_write_tsv(df.drop("route"), os.path.join(scratch, "bare"), with_key=False)
+    assert sorted(r.value for r in spark.read.text(os.path.join(scratch, "bare")).collect()) == [
+        "0\t0\t0\t0", "1\t2\t3\t-4"]
+    bad = spark.createDataFrame([("a\tb", 1, 1, 1, 1, 1)], schema)
+    with pytest.raises(Exception):
+        kpi_write_tsv(bad, os.path.join(scratch, "bad"))
