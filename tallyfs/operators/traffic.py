@@ -138,15 +138,21 @@ def daily_active_keys(flows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("keys"), F.sum("records").alias("records")))
 
 
-def approx_daily_active_keys(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-key estimate per capture day and route.
-
-    Each task keeps one small sketch per (day, route); only sketches shuffle,
-    so the cost does not grow with the number of distinct keys.
+def approx_daily_active_keys(flows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct-key estimate per capture day and route.
+
+    Uses the DataSketches HLL aggregate: each task keeps one compact binary
+    sketch per (day, route) and only sketches shuffle, so the cost does not
+    grow with the number of distinct keys. With ``lg_config_k`` 14 the
+    relative standard error is about 0.8%; small counts are exact. The
+    sketches are mergeable, so weekly or per-route rollups can union them.
     """
+    # the sketch skips empty strings, and the empty key is a key: a fixed
+    # prefix keeps every key non-empty and distinct keys distinct
+    sketch = F.hll_sketch_agg(F.concat(F.lit("k"), F.col("key")), lg_config_k)
     return (valid_timed_flows(flows)
             .groupBy(capture_day().alias("day"), route_of("key").alias("route"))
-            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("keys_estimate"),
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("keys_estimate"),
                  F.count(F.lit(1)).alias("records")))
 
 

@@ -291,7 +291,7 @@ def daily_active_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch-based distinct keys per capture day and route (about 1% error)."""
+    """Sketch-based distinct keys per capture day and route (under 1% error)."""
     return ops.approx_daily_active_keys(flows(spark, tables_dir))
 
 

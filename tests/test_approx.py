@@ -68,3 +68,15 @@ def test_heavy_hitters_bounds(spark, sf001):
     assert set(counts[counts >= 0.01 * n].index) <= set(got)
     for k, est in got.items():
         assert counts[k] >= 0.005 * n and abs(est - counts[k]) <= 0.001 * n
+
+
+def test_empty_and_padded_keys_are_distinct_keys(spark):
+    import datetime as dt
+
+    from tallyfs.operators.traffic import approx_daily_active_keys
+    from tallyfs.schemas import FLOW_RECORDS
+    t = dt.datetime(2026, 11, 2, 1)
+    keys = ["", " ", "a", "a ", "A", "\t"]
+    rows = [(i, t, t, k, 1, 1, 1, 1) for i, k in enumerate(keys + keys)]
+    got = approx_daily_active_keys(spark.createDataFrame(rows, FLOW_RECORDS)).collect()
+    assert [(r.route, r.keys_estimate, r.records) for r in got] == [(1, 6.0, 12)]
