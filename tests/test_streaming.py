@@ -78,3 +78,25 @@ def test_file_ingest_stream(spark, scratch):
     assert rows == {".hidden": (1, b"h"), "d/_SUCCESS": (0, b""), "d/late.bin": (2, b"\xff\x00")}
     again = file_ingest_stream(spark, watched, work).count()
     assert again == 3
+
+
+def test_watermarked_windows_drop_late_rows(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch, "job")
+    t = dt.datetime(2026, 11, 1, 10, 30)
+    m = dt.timedelta(minutes=1)
+    land(spark, landing, "w1", [(1, t + m, t, "a", 1, 1, 1, 1)])
+    land(spark, landing, "w2", [(2, t + 5 * H + m, t + 5 * H, "a", 1, 1, 1, 1),
+                                (3, t + 5 * H, t + 30 * H, "a", 1, 1, 1, 1)])   # clock skew: quarantined
+    S.hourly_traffic_watermarked(spark, landing, work)
+    land(spark, landing, "w3", [(4, t + 6 * H, t + 10 * m, "a", 1, 1, 1, 1),      # behind the watermark
+                                (5, t + 10 * H + m, t + 10 * H, "a", 1, 1, 1, 1)])
+    land(spark, landing, "w4", [(6, t + 13 * H + m, t + 13 * H, "a", 1, 1, 1, 1)])
+    rows = S.hourly_traffic_watermarked(spark, landing, work).collect()
+    hours = [(r.hour, r.records) for r in rows]
+    assert len(hours) == len({h for h, _ in hours})                     # each window once
+    assert (dt.datetime(2026, 11, 1, 10), 1) in hours                   # the late row was dropped
+    assert dt.datetime(2026, 11, 1, 23) not in {h for h, _ in hours}   # still open
+    quarantined = spark.read.parquet(os.path.join(work, "quarantine")).collect()
+    assert [r.record_id for r in quarantined] == [3]
