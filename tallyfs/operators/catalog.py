@@ -207,3 +207,23 @@ def symlink_resolution(entries: DataFrame) -> DataFrame:
     for part in done_parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def replication_mismatch(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Files whose replication or block size differs from their root's
+    defaults: under-replicated files risk loss, over-replicated ones waste
+    space, odd block sizes skew split planning. ``roots`` is the small
+    dimension of storage roots (root_id, default_replication,
+    default_block_size), joined by ``root_id``."""
+    r = roots.select("root_id", "default_replication", "default_block_size")
+    files = files_of(entries).join(r, "root_id")
+    under = F.col("replication") < F.col("default_replication")
+    over = F.col("replication") > F.col("default_replication")
+    odd_block = F.col("block_size") != F.col("default_block_size")
+    issue = F.filter(F.array(F.when(under, F.lit("under_replicated")), F.when(over, F.lit("over_replicated")),
+                             F.when(odd_block, F.lit("block_size"))), lambda x: x.isNotNull())
+    return (files.select("path", "root_id", "length", "replication", "default_replication", "block_size",
+                         "default_block_size", issue.alias("issues"),
+                         ((F.col("replication") - F.col("default_replication")) * F.col("length"))
+                         .cast("long").alias("extra_bytes"))
+            .filter(F.size("issues") > 0))

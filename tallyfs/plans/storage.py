@@ -173,3 +173,24 @@ def symlink_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final target, hop count and status of every symlink."""
     e = entries(spark, tables_dir, ["path", "is_dir", "is_symlink", "link_target"])
     return C.symlink_resolution(e)
+
+
+REPLICATION_MISMATCH_SQL = f"""
+SELECT f.path, f.root_id, f.length, f.replication, r.default_replication, f.block_size,
+       r.default_block_size,
+       list_filter([CASE WHEN f.replication < r.default_replication THEN 'under_replicated' END,
+                    CASE WHEN f.replication > r.default_replication THEN 'over_replicated' END,
+                    CASE WHEN f.block_size <> r.default_block_size THEN 'block_size' END],
+                   lambda x: x IS NOT NULL) AS issues,
+       ((f.replication - r.default_replication) * f.length)::BIGINT AS extra_bytes
+FROM {FILES_SQL} f JOIN fs_roots r USING (root_id)
+WHERE f.replication <> r.default_replication OR f.block_size <> r.default_block_size
+"""
+
+
+def replication_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files stored with a replication or block size other than their root's
+    defaults, with the bytes gained or lost against the default."""
+    e = entries(spark, tables_dir, ["root_id", "path", "is_dir", "is_symlink", "length", "replication",
+                                    "block_size"])
+    return C.replication_mismatch(e, roots(spark, tables_dir))

@@ -15,6 +15,7 @@ CASES = [
     (P.files_by_extension, P.FILES_BY_EXTENSION_SQL),
     (P.files_by_modified_month, P.FILES_BY_MONTH_SQL),
     (P.symlink_resolution, P.SYMLINK_RESOLUTION_SQL),
+    (P.replication_mismatch, P.REPLICATION_MISMATCH_SQL),
 ]
 
 
