@@ -26,10 +26,95 @@ def to_local(uri: str) -> str:
 
 
 def remote_fs(uri: str):
+    """(file system, path) for a non-local URI through ``pyarrow.fs``
+    (HDFS, S3, GCS, ...); Hadoop's ``s3a`` scheme is read as ``s3``."""
     import pyarrow.fs as pafs
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://"):]
     return pafs.FileSystem.from_uri(uri)
 
 
+def _child(parent: str, name: str) -> str:
+    return parent + name if parent.endswith("/") else f"{parent}/{name}"
+
+
+def list_dir(uri: str) -> list:
+    """Entries of a folder as (path, name, is_dir, is_symlink, length);
+    listing a file gives that file; a missing path raises FileNotFoundError."""
+    return _list_local(uri) if is_local_uri(uri) else _list_arrow(uri)
+
+
+def _list_local(uri: str) -> list:
+    import stat as st_
+    local = to_local(uri)
+    st = os.lstat(local)
+    if not st_.S_ISDIR(st.st_mode):
+        return [(uri, posixpath.basename(uri.rstrip("/")), False, st_.S_ISLNK(st.st_mode),
+                 st.st_size if st_.S_ISREG(st.st_mode) else 0)]
+    out = []
+    with os.scandir(local) as it:
+        for e in it:
+            est = e.stat(follow_symlinks=False)
+            out.append((_child(uri, e.name), e.name, st_.S_ISDIR(est.st_mode), st_.S_ISLNK(est.st_mode),
+                        est.st_size if st_.S_ISREG(est.st_mode) else 0))
+    return out
+
+
+def _list_arrow(uri: str) -> list:
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    info = fs.get_file_info(path)
+    if info.type == pafs.FileType.NotFound:
+        raise FileNotFoundError(uri)
+    if info.type != pafs.FileType.Directory:
+        return [(uri, info.base_name, False, False, info.size or 0)]
+    out = []
+    for fi in fs.get_file_info(pafs.FileSelector(path, recursive=False)):
+        is_dir = fi.type == pafs.FileType.Directory
+        out.append((_child(uri, fi.base_name), fi.base_name, is_dir, False,
+                    0 if is_dir else (fi.size or 0)))
+    return out
+
+
+def status(uri: str) -> tuple:
+    """(length, modification_ms, owner, group, permission, is_regular_file);
+    attributes the store cannot supply are None. A missing path raises."""
+    if is_local_uri(uri):
+        import grp
+        import pwd
+        import stat as st_
+        st = os.lstat(to_local(uri))
+        try:
+            owner = pwd.getpwuid(st.st_uid).pw_name
+        except KeyError:
+            owner = None
+        try:
+            group = grp.getgrgid(st.st_gid).gr_name
+        except KeyError:
+            group = None
+        regular = st_.S_ISREG(st.st_mode)
+        return (st.st_size if regular else 0, st.st_mtime_ns // 1_000_000, owner, group,
+                st_.filemode(st.st_mode)[1:], regular)
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    info = fs.get_file_info(path)
+    if info.type == pafs.FileType.NotFound:
+        raise FileNotFoundError(uri)
+    regular = info.type == pafs.FileType.File
+    mtime = info.mtime_ns // 1_000_000 if info.mtime_ns is not None else None
+    return (info.size if regular else 0, mtime, None, None, None, regular)
+
+
+def read_all(uri: str) -> bytes:
+    """Every byte of a file, unchanged (never decompressed)."""
+    if is_local_uri(uri):
+        with open(to_local(uri), "rb") as f:
+            return f.read()
+    fs, path = remote_fs(uri)
+    with fs.open_input_stream(path, compression=None) as f:
+        return f.read()
+
+
 def read_range(uri: str, offset: int, length: int) -> bytes:
     """Read ``length`` bytes at ``offset``; a short read is an error."""
     if is_local_uri(uri):

@@ -179,3 +179,14 @@ def test_text_output(spark, scratch):
     bad = spark.createDataFrame([("a\tb", 1, 1, 1, 1, 1)], schema)
     with pytest.raises(Exception):
         kpi_write_tsv(bad, os.path.join(scratch, "bad"))
+
+
+def test_arrow_storage_route_matches_local(tree):
+    # the pyarrow route (used for non-local URIs) on the same tree through a file:// URI
+    from tallyfs.sources import storage
+    local = {n: (d, ln) for _, n, d, _, ln in storage._list_local(tree) if n != "sub"}
+    arrow = {n: (d, ln) for _, n, d, _, ln in storage._list_arrow("file://" + tree) if n != "sub"}
+    assert local == arrow
+    with pytest.raises(FileNotFoundError):
+        storage._list_arrow("file://" + tree + "/missing")
+    assert storage.read_all("file://" + tree + "/a.txt") == b"A\n"
