@@ -141,47 +141,138 @@ def safe_relative(name: str) -> str | None:
     return norm
 
 
-def write_atomic(path: str, chunks, overwrite: bool = True, tmp_dir: str | None = None) -> int:
-    """Write ``chunks`` to local ``path`` via a temporary file and a rename.
+class AtomicWriter:
+    """Writes one file under a temporary name and moves it into place.
 
-    Readers never see a torn file: the final name appears only when complete.
-    Without ``overwrite`` an existing target is left alone and FileExistsError
-    is raised (the rename is done with ``link`` so the check is atomic).
-    Runs of zero bytes are skipped with a seek, so sparse files stay sparse.
+    Readers never see a torn file: the final name appears only when the
+    content is complete. Local paths use a temporary file and a rename (with
+    ``link`` when the target must not be replaced, so that check is atomic)
+    and skip runs of zero bytes with a seek, so sparse files stay sparse.
+    Other URIs write a ``pyarrow.fs`` output stream and move it into place.
+    The temporary name lives in ``tmp_dir`` (default: the target's folder),
+    which must be on the same storage.
     """
-    parent = os.path.dirname(path)
-    os.makedirs(parent, exist_ok=True)
-    tmp_parent = tmp_dir or parent
-    os.makedirs(tmp_parent, exist_ok=True)
-    tmp = os.path.join(tmp_parent, f".{os.path.basename(path)}.{os.getpid()}.{os.urandom(6).hex()}.tmp")
-    written = 0
-    try:
-        with open(tmp, "wb") as f:
-            for chunk in chunks:
-                if not chunk:
-                    continue
-                if chunk.count(0) == len(chunk):
-                    f.seek(len(chunk), os.SEEK_CUR)
+
+    def __init__(self, uri: str, tmp_dir: str | None = None):
+        self.uri = uri
+        self.local = is_local_uri(uri)
+        name = f".{posixpath.basename(uri)}.{os.getpid()}.{os.urandom(6).hex()}.tmp"
+        self.size = 0
+        if self.local:
+            path = to_local(uri)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            tmp_parent = to_local(tmp_dir) if tmp_dir else os.path.dirname(path)
+            os.makedirs(tmp_parent, exist_ok=True)
+            self.tmp = os.path.join(tmp_parent, name)
+            self.f = open(self.tmp, "wb")
+        else:
+            self.fs, self.path = remote_fs(uri)
+            tmp_parent = remote_fs(tmp_dir)[1] if tmp_dir else posixpath.dirname(self.path)
+            self.fs.create_dir(posixpath.dirname(self.path), recursive=True)
+            self.fs.create_dir(tmp_parent, recursive=True)
+            self.tmp = posixpath.join(tmp_parent, name)
+            self.f = self.fs.open_output_stream(self.tmp, compression=None)
+
+    def write(self, chunk: bytes) -> None:
+        if not chunk:
+            return
+        if self.local and chunk.count(0) == len(chunk):
+            self.f.seek(len(chunk), os.SEEK_CUR)
+        else:
+            self.f.write(chunk)
+        self.size += len(chunk)
+
+    def commit(self, overwrite: bool = True) -> int:
+        """Move the file into place; without ``overwrite`` an existing target
+        is left alone and FileExistsError is raised."""
+        try:
+            if self.local:
+                self.f.truncate(self.size)
+                self.f.close()
+                target = to_local(self.uri)
+                if overwrite:
+                    os.replace(self.tmp, target)
                 else:
-                    f.write(chunk)
-                written += len(chunk)
-            f.truncate(written)
-        if overwrite:
-            os.replace(tmp, path)
+                    os.link(self.tmp, target)
+                    os.unlink(self.tmp)
+            else:
+                import pyarrow.fs as pafs
+                self.f.close()
+                exists = self.fs.get_file_info(self.path).type != pafs.FileType.NotFound
+                if exists and not overwrite:
+                    raise FileExistsError(self.uri)
+                if exists:
+                    self.fs.delete_file(self.path)
+                self.fs.move(self.tmp, self.path)
+        except BaseException:
+            self.abort()
+            raise
+        return self.size
+
+    def abort(self) -> None:
+        try:
+            self.f.close()
+        except Exception:
+            pass
+        if self.local:
+            if os.path.lexists(self.tmp):
+                os.unlink(self.tmp)
         else:
-            os.link(tmp, path)
-            os.unlink(tmp)
+            import pyarrow.fs as pafs
+            if self.fs.get_file_info(self.tmp).type != pafs.FileType.NotFound:
+                self.fs.delete_file(self.tmp)
+
+
+def write_atomic(uri: str, chunks, overwrite: bool = True, tmp_dir: str | None = None) -> int:
+    """Write ``chunks`` to ``uri`` through an :class:`AtomicWriter`; returns
+    the byte count. Without ``overwrite`` an existing target raises
+    FileExistsError and is left alone."""
+    w = AtomicWriter(uri, tmp_dir)
+    try:
+        for chunk in chunks:
+            w.write(chunk)
     except BaseException:
-        if os.path.lexists(tmp):
-            os.unlink(tmp)
+        w.abort()
         raise
-    return written
+    return w.commit(overwrite)
 
 
-def iter_file(path: str, chunk: int = CHUNK):
-    with open(path, "rb") as f:
+def exists(uri: str) -> bool:
+    if is_local_uri(uri):
+        return os.path.lexists(to_local(uri))
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def iter_chunks(uri: str, chunk: int = CHUNK):
+    """The bytes of a file in chunks, from any storage."""
+    if is_local_uri(uri):
+        with open(to_local(uri), "rb") as f:
+            while True:
+                b = f.read(chunk)
+                if not b:
+                    return
+                yield b
+    fs, path = remote_fs(uri)
+    with fs.open_input_stream(path, compression=None) as f:
         while True:
             b = f.read(chunk)
             if not b:
                 return
             yield b
+
+
+def sha256_of(uri: str) -> tuple[int, str]:
+    """(length, SHA-256 hex digest) of a file, streamed."""
+    import hashlib
+    h = hashlib.sha256()
+    n = 0
+    for b in iter_chunks(uri):
+        h.update(b)
+        n += len(b)
+    return n, h.hexdigest()
+
+
+def join_uri(base: str, rel: str) -> str:
+    return base.rstrip("/") + "/" + rel

@@ -22,6 +22,17 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created (e.g. its temporary folder), on any
+    storage the session can reach."""
+    fs = _FS(spark, path)
+    fs.fs.delete(fs.Path(path), True)
+
+
+def stored_path_exists(spark: SparkSession, path: str) -> bool:
+    return _FS(spark, path).exists(path)
+
+
 def stored(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker
     exists), checked through the session's Hadoop file system."""

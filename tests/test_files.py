@@ -190,3 +190,20 @@ def test_arrow_storage_route_matches_local(tree):
     with pytest.raises(FileNotFoundError):
         storage._list_arrow("file://" + tree + "/missing")
     assert storage.read_all("file://" + tree + "/a.txt") == b"A\n"
+
+
+def test_arrow_route_writes_atomically(scratch, monkeypatch):
+    # drive the pyarrow.fs route (used for non-local URIs) through file:// URIs
+    from tallyfs.sources import storage
+    monkeypatch.setattr(storage, "is_local_uri", lambda uri: False)
+    base = "file://" + scratch
+    n = storage.write_atomic(base + "/out/a/b.bin", [b"he", b"llo"], tmp_dir=base + "/tmp")
+    assert n == 5 and storage.read_all(base + "/out/a/b.bin") == b"hello"
+    with pytest.raises(FileExistsError):
+        storage.write_atomic(base + "/out/a/b.bin", [b"x"], overwrite=False, tmp_dir=base + "/tmp")
+    storage.write_atomic(base + "/out/a/b.bin", [b"new"], tmp_dir=base + "/tmp")
+    assert storage.read_all(base + "/out/a/b.bin") == b"new"
+    assert os.listdir(os.path.join(scratch, "tmp")) == []
+    length, mtime, owner, group, perm, regular = storage.status(base + "/out/a/b.bin")
+    assert (length, regular, owner, perm) == (3, True, None, None) and mtime > 0
+    assert [(name, is_dir) for _, name, is_dir, _, _ in storage.list_dir(base + "/out")] == [("a", True)]
