@@ -276,3 +276,88 @@ def sha256_of(uri: str) -> tuple[int, str]:
 
 def join_uri(base: str, rel: str) -> str:
     return base.rstrip("/") + "/" + rel
+
+
+def make_dirs(uri: str) -> None:
+    """Create a folder and its parents; an existing file in the way is replaced."""
+    if is_local_uri(uri):
+        path = to_local(uri)
+        if os.path.lexists(path) and not os.path.isdir(path):
+            os.unlink(path)
+        os.makedirs(path, exist_ok=True)
+        return
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    if fs.get_file_info(path).type == pafs.FileType.File:
+        fs.delete_file(path)
+    fs.create_dir(path, recursive=True)
+
+
+def is_dir(uri: str) -> bool:
+    """True for a folder (a local link to a folder counts)."""
+    if is_local_uri(uri):
+        return os.path.isdir(to_local(uri))
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    return fs.get_file_info(path).type == pafs.FileType.Directory
+
+
+def delete(uri: str) -> None:
+    """Remove a file, link or folder tree; a missing path is not an error."""
+    if is_local_uri(uri):
+        import shutil
+        path = to_local(uri)
+        if os.path.isdir(path) and not os.path.islink(path):
+            shutil.rmtree(path)
+        elif os.path.lexists(path):
+            os.unlink(path)
+        return
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    kind = fs.get_file_info(path).type
+    if kind == pafs.FileType.Directory:
+        fs.delete_dir(path)
+    elif kind != pafs.FileType.NotFound:
+        fs.delete_file(path)
+
+
+def copy_file(src: str, dst: str, tmp_dir: str) -> int:
+    """Copy one file's bytes to ``dst`` (replacing it) via an atomic write.
+
+    Between local paths only the data segments are copied (holes stay
+    holes, ``copy_file_range`` keeps the bytes in the kernel); otherwise the
+    bytes stream through in chunks.
+    """
+    if not (is_local_uri(src) and is_local_uri(dst)):
+        return write_atomic(dst, iter_chunks(src), overwrite=True, tmp_dir=tmp_dir)
+    import errno
+    fi = os.open(to_local(src), os.O_RDONLY)
+    try:
+        size = os.fstat(fi).st_size
+        w = AtomicWriter(dst, tmp_dir)
+        try:
+            w.f.flush()
+            fo = w.f.fileno()
+            pos = 0
+            while pos < size:
+                try:
+                    start = os.lseek(fi, pos, os.SEEK_DATA)
+                except OSError as e:
+                    if e.errno == errno.ENXIO:
+                        break
+                    raise
+                end = os.lseek(fi, start, os.SEEK_HOLE)
+                off = start
+                while off < end:
+                    n = os.copy_file_range(fi, fo, end - off, off, off)
+                    if n == 0:
+                        break
+                    off += n
+                pos = end
+            w.size = size
+        except BaseException:
+            w.abort()
+            raise
+        return w.commit(overwrite=True)
+    finally:
+        os.close(fi)
