@@ -39,12 +39,16 @@ def watched_folder_source():
         def __init__(self, options):
             self.folder = options["path"].rstrip("/")
             self.log = options["discovery_log"]
+            self._cache = None
 
         def _known(self) -> list:
-            if not os.path.exists(self.log):
-                return []
-            with open(self.log, encoding="utf-8") as f:
-                return [json.loads(line) for line in f if line.strip()]
+            # read the durable log once per query run, then keep it in memory
+            if self._cache is None:
+                self._cache = []
+                if os.path.exists(self.log):
+                    with open(self.log, encoding="utf-8") as f:
+                        self._cache = [json.loads(line) for line in f if line.strip()]
+            return self._cache
 
         def initialOffset(self):
             return {"files": 0}
@@ -59,13 +63,15 @@ def watched_folder_source():
                     if rel not in seen:
                         new.append(rel)
             if new:
+                new.sort()
                 os.makedirs(os.path.dirname(self.log), exist_ok=True)
                 with open(self.log, "a", encoding="utf-8") as f:
-                    for rel in sorted(new):
+                    for rel in new:
                         f.write(json.dumps(rel) + "\n")
                     f.flush()
                     os.fsync(f.fileno())
-            return {"files": len(known) + len(new)}
+                known.extend(new)
+            return {"files": len(known)}
 
         def partitions(self, start, end):
             paths = self._known()[start["files"]:end["files"]]
