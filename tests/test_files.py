@@ -2,8 +2,11 @@
 
 import gzip
 import os
+import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyfs.operators.catalog import dir_usage
@@ -207,3 +210,33 @@ def test_arrow_route_writes_atomically(scratch, monkeypatch):
     length, mtime, owner, group, perm, regular = storage.status(base + "/out/a/b.bin")
     assert (length, regular, owner, perm) == (3, True, None, None) and mtime > 0
     assert [(name, is_dir) for _, name, is_dir, _, _ in storage.list_dir(base + "/out")] == [("a", True)]
+
+
+NAMES = st.text(alphabet="abcXYZ._-", min_size=1, max_size=8).filter(lambda n: n not in (".", ".."))
+FILES = st.dictionaries(st.tuples(st.sampled_from(["d1", "d2", "d2/e"]), NAMES).map("/".join),
+                        st.binary(max_size=64), min_size=1, max_size=8)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(FILES)
+def test_ingest_inverts_export(spark, files):
+    folder = tempfile.mkdtemp(prefix="run-")
+    df = spark.createDataFrame(sorted(files.items()), "rel_path string, content binary")
+    export_files(df, os.path.join(folder, "out"), os.path.join(folder, "rep"))
+    start = spark.createDataFrame([(os.path.join(folder, "out"),) * 2], "root string, dir string")
+    back = ingest_files(list_tree(spark, start, os.path.join(folder, "lv")), base=os.path.join(folder, "out"))
+    assert {r.rel_path: bytes(r.content) for r in back.collect()} == files
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(FILES, st.binary(max_size=3))
+def test_merged_length_law(spark, files, term):
+    folder = tempfile.mkdtemp(prefix="run-")
+    df = spark.createDataFrame(sorted(files.items()), "rel_path string, content binary").withColumn(
+        "dir", F.regexp_extract("rel_path", r"^(.*)/", 1))
+    report = merge_files(df, os.path.join(folder, "m"), os.path.join(folder, "r"), term).collect()
+    for r in report:
+        members = {k: v for k, v in files.items() if k.rsplit("/", 1)[0] == r.rel_path}
+        assert r.length == sum(len(v) + len(term) for v in members.values())
+        with open(r.target, "rb") as f:
+            assert f.read() == b"".join(members[k] + term for k in sorted(members))
