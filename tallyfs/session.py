@@ -79,16 +79,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or "://" not in uri and not uri.startswith(("hdfs:", "s3a:", "s3:", "gs:", "abfs:"))
-
-
-def ensure_local_dir(uri: str) -> str:
-    path = local_path(uri)
-    os.makedirs(path, exist_ok=True)
-    return path
-
-
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
