@@ -5,7 +5,12 @@ its progress in a checkpoint folder, and can be stopped and started again at
 any point without losing or double-counting a row:
 
 * appends go to Spark's file sink, whose commit log makes them exactly-once;
-* keyed tables are merged in ``foreachBatch`` into a
+* running totals keep their state in Spark's checkpointed state store and
+  write each batch's changed keys under the batch id, so a replayed batch
+  overwrites its own output;
+* keyed upserts append each batch's rows under the batch id and fold the
+  change log with the merge rule when read;
+* the small hourly table is merged in ``foreachBatch`` into a
   :class:`~tallyfs.sources.versioned.VersionedTable` whose log records the
   micro-batch ids already merged, so a replayed batch is skipped.
 
@@ -17,15 +22,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfs.functions.kpi import is_valid_kpi, route_of
-from tallyfs.operators.kpi import kpi_totals
-from tallyfs.operators.upserts import add_totals, newest_wins
+from tallyfs.operators.upserts import newest_wins
 from tallyfs.schemas import COUNTERS, FLOW_RECORDS
-from tallyfs.sources.versioned import VersionedTable
+from tallyfs.sources.versioned import VersionedTable, stored_path_exists
 
 FLOW_COLUMNS = ("record_id", "received_at", "ts", "key") + COUNTERS
-TOTALS_SCHEMA = "key string, route int, " + ", ".join(f"{c} bigint" for c in COUNTERS)
 HOURLY_SCHEMA = "hour timestamp_ntz, route int, records bigint, up_payload bigint, down_payload bigint"
 
 
@@ -46,22 +50,38 @@ def _run(writer, checkpoint: str):
 
 def route_totals(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Running per-key totals with routes; invalid rows go to
-    ``work/quarantine``. Returns the current totals table."""
-    table = VersionedTable(spark, f"{work}/totals")
+    ``work/quarantine``. Returns the current totals.
+
+    The totals are a stateful streaming aggregation (its state store is
+    checkpointed), run in update mode: each micro-batch emits only the keys
+    whose totals changed, and ``foreachBatch`` writes them to
+    ``work/changes/batch_id=N``, overwriting that folder if the batch is
+    replayed. Per batch the work is proportional to the changed keys, not
+    to the whole table. The current totals are the latest change per key,
+    read with ``max_by`` aggregates that combine map-side.
+    """
+    stream = flow_stream(spark, landing)
+    ok = is_valid_kpi()
+    _run(stream.filter(~ok).writeStream.format("parquet").option("path", f"{work}/quarantine"),
+         f"{work}/checkpoint-quarantine")
+    totals = stream.filter(ok).groupBy("key").agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
-    def merge(batch: DataFrame, batch_id: int):
-        if str(batch_id) in table.applied():
-            return
-        batch = batch.persist()
-        ok = is_valid_kpi()
-        batch.filter(~ok).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
-        totals = kpi_totals(batch.filter(ok))
-        table.commit(add_totals(table.read(), totals), [batch_id])
-        batch.unpersist()
+    def changes(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
 
-    _run(flow_stream(spark, landing).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    current = table.read(TOTALS_SCHEMA)
-    return current.select("key", F.col("route").cast("int").alias("route"), *COUNTERS)
+    _run(totals.writeStream.outputMode("update").foreachBatch(changes), f"{work}/checkpoint")
+    return current_totals(spark, f"{work}/changes")
+
+
+def current_totals(spark: SparkSession, changes: str) -> DataFrame:
+    """Latest totals per key from a folder of per-batch changes."""
+    schema = "key string, " + ", ".join(f"{c} bigint" for c in COUNTERS) + ", batch_id bigint"
+    if stored_path_exists(spark, changes):
+        log = spark.read.schema(schema).parquet(changes)
+    else:
+        log = spark.createDataFrame([], schema)
+    latest = log.groupBy("key").agg(*[F.max_by(c, "batch_id").alias(c) for c in COUNTERS])
+    return latest.select("key", route_of("key").alias("route"), *COUNTERS)
 
 
 def route_sink(spark: SparkSession, landing: str, work: str) -> DataFrame:
@@ -141,15 +161,22 @@ def hourly_traffic_watermarked(spark: SparkSession, landing: str, work: str,
 
 def flow_upsert(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Merge streamed records into a table keyed by record id: a later
-    ``received_at`` replaces the stored row, an equal or earlier one
-    changes nothing."""
-    table = VersionedTable(spark, f"{work}/flows")
-
-    def merge(batch: DataFrame, batch_id: int):
-        if str(batch_id) in table.applied():
-            return
-        ups = batch.withColumn("batch_seq", F.lit(1))
-        table.commit(newest_wins(table.read(), ups, "record_id", "received_at", FLOW_COLUMNS), [batch_id])
-
-    _run(flow_stream(spark, landing).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return table.read(FLOW_RECORDS).select(*FLOW_COLUMNS)
+    ``received_at`` replaces the stored row, an equal or earlier one changes
+    nothing.
+
+    Each micro-batch appends its rows under its batch id
+    (``work/changes/batch_id=N``, overwritten if the batch is replayed), so a
+    batch costs what it holds, not the size of the table. The current table
+    folds the change log with the merge rule: per record id the greatest
+    ``received_at`` wins, and among equal ones the earliest batch.
+    """
+    def changes(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+
+    _run(flow_stream(spark, landing).writeStream.foreachBatch(changes), f"{work}/checkpoint")
+    schema = T.StructType(FLOW_RECORDS.fields + [T.StructField("batch_id", T.LongType())])
+    if stored_path_exists(spark, f"{work}/changes"):
+        log = spark.read.schema(schema).parquet(f"{work}/changes")
+    else:
+        log = spark.createDataFrame([], schema)
+    return newest_wins(None, log, "record_id", "received_at", FLOW_COLUMNS, seq="batch_id")
