@@ -34,3 +34,18 @@ def test_packed_import(spark, sf001):
     from tallyfs.plans import packed
     assert_same(packed.packed_kpi_import(spark, sf001), sf001, packed.PACKED_IMPORT_SQL)
     assert_same(packed.packed_to_text_export(spark, sf001), sf001, packed.PACKED_TEXT_EXPORT_SQL)
+
+
+def test_flagship_layout_and_quarantine(spark, sf001, scratch):
+    import os
+
+    import duckdb
+    out = os.path.join(scratch, "totals_job")
+    P.traffic_route_totals(spark, sf001, out)
+    assert sorted(d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("route=")) == \
+        ["route=0", "route=1"]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    expected = duckdb.sql(
+        f"SELECT count(*) FROM '{sf001}/flow_records.parquet' WHERE key IS NULL OR up_pack_num IS NULL "
+        "OR down_pack_num IS NULL OR up_payload IS NULL OR down_payload IS NULL").fetchone()[0]
+    assert quarantined == expected > 0
