@@ -47,5 +47,5 @@ def test_flagship_layout_and_quarantine(spark, sf001, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     expected = duckdb.sql(
         f"SELECT count(*) FROM '{sf001}/flow_records.parquet' WHERE key IS NULL OR up_pack_num IS NULL "
-        "OR down_pack_num IS NULL OR up_payload IS NULL OR down_payload IS NULL").fetchone()[0]
+        "OR down_pack_num IS NULL OR up_payload IS NULL OR down_payload IS NULL").fetchall()[0][0]
     assert quarantined == expected > 0
