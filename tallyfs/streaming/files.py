@@ -37,8 +37,11 @@ def watched_folder_source():
 
     class _FolderReader(DataSourceStreamReader):
         def __init__(self, options):
-            self.folder = options["path"].rstrip("/")
-            self.log = options["discovery_log"]
+            def local(uri):
+                return uri[len("file://"):] if uri.startswith("file://") else \
+                    uri[len("file:"):] if uri.startswith("file:") else uri
+            self.folder = local(options["path"]).rstrip("/")
+            self.log = local(options["discovery_log"])
             self._cache = None
 
         def _known(self) -> list:

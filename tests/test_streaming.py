@@ -70,13 +70,14 @@ def test_file_ingest_stream(spark, scratch):
         f.write(b"h")
     with open(os.path.join(watched, "d", "_SUCCESS"), "wb"):
         pass
-    work = os.path.join(scratch, "job")
-    file_ingest_stream(spark, watched, work)
+    work = "file:" + os.path.join(scratch, "job")  # URIs with a scheme work as well as plain paths
+    file_ingest_stream(spark, "file:" + watched, work)
     with open(os.path.join(watched, "d", "late.bin"), "wb") as f:
         f.write(b"\xff\x00")
-    rows = {r.rel_path: (r.length, bytes(r.content)) for r in file_ingest_stream(spark, watched, work).collect()}
+    rows = {r.rel_path: (r.length, bytes(r.content))
+            for r in file_ingest_stream(spark, "file:" + watched, work).collect()}
     assert rows == {".hidden": (1, b"h"), "d/_SUCCESS": (0, b""), "d/late.bin": (2, b"\xff\x00")}
-    again = file_ingest_stream(spark, watched, work).count()
+    again = file_ingest_stream(spark, "file:" + watched, work).count()
     assert again == 3
 
 
