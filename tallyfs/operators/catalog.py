@@ -227,3 +227,39 @@ def replication_mismatch(entries: DataFrame, roots: DataFrame) -> DataFrame:
                          ((F.col("replication") - F.col("default_replication")) * F.col("length"))
                          .cast("long").alias("extra_bytes"))
             .filter(F.size("issues") > 0))
+
+
+# Names left behind by interrupted work: a job's temporary folder, a copy in
+# progress (before or after the name) and the checksum file beside a data file.
+TEMPORARY_DIR = "_temporary"
+COPYING_MARK = "._COPYING_"
+CHECKSUM_PREFIX, CHECKSUM_SUFFIX = ".", ".crc"
+
+
+def leftover_entries(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries that interrupted jobs and copies leave behind, for cleanup.
+
+    'temporary_dir': a ``_temporary`` folder, with the bytes of all files
+    below it; 'partial_copy': a file marked as a copy in progress;
+    'orphan_checksum': a ``.NAME.crc`` file whose data file ``NAME`` is gone
+    from its folder (an equi-join on the expected path). Columns: path,
+    kind, bytes, modification_time, owner.
+    """
+    name = F.col("name")
+    files = files_of(entries)
+    temp_dirs = entries.filter(F.col("is_dir") & ~F.col("is_symlink") & (name == TEMPORARY_DIR))
+    usage = dir_usage(entries, roots, only=temp_dirs.select("path"))
+    temp = (temp_dirs.join(usage, temp_dirs["path"] == usage["dir"], "left")
+            .select("path", F.lit("temporary_dir").alias("kind"),
+                    F.coalesce("total_bytes", F.lit(0)).cast("long").alias("bytes"), "modification_time", "owner"))
+    partial = (files.filter(name.startswith(COPYING_MARK) | name.endswith(COPYING_MARK))
+               .select("path", F.lit("partial_copy").alias("kind"), F.col("length").alias("bytes"),
+                       "modification_time", "owner"))
+    is_checksum = name.startswith(CHECKSUM_PREFIX) & name.endswith(CHECKSUM_SUFFIX) & (F.length(name) > 5)
+    checksums = files.filter(is_checksum).withColumn(
+        "data_path", F.concat(F.col("parent"), F.lit("/"), F.expr("substring(name, 2, length(name) - 5)")))
+    present = entries.select(F.col("path").alias("data_path"))
+    orphans = (checksums.join(present, "data_path", "left_anti")
+               .select("path", F.lit("orphan_checksum").alias("kind"), F.col("length").alias("bytes"),
+                       "modification_time", "owner"))
+    return temp.unionByName(partial).unionByName(orphans)

@@ -194,3 +194,29 @@ def replication_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = entries(spark, tables_dir, ["root_id", "path", "is_dir", "is_symlink", "length", "replication",
                                     "block_size"])
     return C.replication_mismatch(e, roots(spark, tables_dir))
+
+
+LEFTOVER_ENTRIES_SQL = f"""
+WITH e AS {UNIQUE_ENTRIES_SQL}
+SELECT d.path, 'temporary_dir' AS kind,
+       (SELECT coalesce(sum(f.length), 0) FROM e f
+        WHERE NOT f.is_dir AND NOT f.is_symlink AND starts_with(f.path, d.path || '/'))::BIGINT AS bytes,
+       d.modification_time, d.owner
+FROM e d WHERE d.is_dir AND NOT d.is_symlink AND d.name = '_temporary'
+UNION ALL
+SELECT path, 'partial_copy', length, modification_time, owner FROM e
+WHERE NOT is_dir AND NOT is_symlink AND (starts_with(name, '._COPYING_') OR ends_with(name, '._COPYING_'))
+UNION ALL
+SELECT c.path, 'orphan_checksum', c.length, c.modification_time, c.owner FROM e c
+WHERE NOT c.is_dir AND NOT c.is_symlink AND starts_with(c.name, '.') AND ends_with(c.name, '.crc')
+  AND length(c.name) > 5
+  AND NOT EXISTS (SELECT 1 FROM e x WHERE x.path = c.parent || '/' || substr(c.name, 2, length(c.name) - 5))
+"""
+
+
+def leftover_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temporary folders, partial copies and orphaned checksum files that
+    interrupted jobs left behind, with the bytes each holds."""
+    e = entries(spark, tables_dir, ["root_id", "path", "parent", "name", "is_dir", "is_symlink", "length",
+                                    "modification_time", "owner"])
+    return C.leftover_entries(e, roots(spark, tables_dir))

@@ -16,6 +16,7 @@ CASES = [
     (P.files_by_modified_month, P.FILES_BY_MONTH_SQL),
     (P.symlink_resolution, P.SYMLINK_RESOLUTION_SQL),
     (P.replication_mismatch, P.REPLICATION_MISMATCH_SQL),
+    (P.leftover_entries, P.LEFTOVER_ENTRIES_SQL),
 ]
 
 
