@@ -240,3 +240,25 @@ def test_merged_length_law(spark, files, term):
         assert r.length == sum(len(v) + len(term) for v in members.values())
         with open(r.target, "rb") as f:
             assert f.read() == b"".join(members[k] + term for k in sorted(members))
+
+
+def test_copy_refuses_writes_onto_sources(spark, tree, scratch):
+    from tallyfs.sources.transfer import copy_files
+    out = os.path.join(scratch, "out")
+    plan = spark.createDataFrame([
+        (1, os.path.join(tree, "a.txt"), os.path.join(out, "a.txt"), "create", False),
+        (2, os.path.join(tree, "b.txt"), os.path.join(tree, "a.txt"), "overwrite", False),  # onto request 1's source
+        (3, os.path.join(tree, "sub"), os.path.join(out, "sub"), "create", True),
+        (4, os.path.join(tree, "b.txt"), os.path.join(tree, "sub", "c.txt"), "overwrite", False),  # inside 3's
+        (5, os.path.join(tree, "missing"), os.path.join(out, "m"), "error_missing", False),
+    ], "request_id long, src string, target string, action string, src_is_dir boolean")
+    report = {r.request_id: (r.status, r.bytes) for r in copy_files(plan, os.path.join(scratch, "work")).collect()}
+    # request 3 copies sub/c.txt and reads the linked file sub/link (2 bytes)
+    assert report == {1: ("copied", 2), 2: ("failed", 0), 3: ("copied", 5), 4: ("failed", 0), 5: ("skipped", 0)}
+    with open(os.path.join(tree, "a.txt"), "rb") as f:
+        assert f.read() == b"A\n"
+    with open(os.path.join(out, "sub", "c.txt"), "rb") as f:
+        assert f.read() == b"CCC"
+    assert os.path.islink(os.path.join(tree, "sub", "link"))
+    with open(os.path.join(out, "sub", "link"), "rb") as f:
+        assert f.read() == b"A\n"
