@@ -140,3 +140,10 @@ def test_line_safe_keys(spark):
     df = spark.createDataFrame([("a b",), ("a\tb",), ("a\rb",), ("a\nb",)], "key string")
     assert [r.key for r in df.filter(K.line_safe_key()).collect()] == ["a b"]
     assert df.filter(F.lit(True)).count() == 4
+
+
+def test_keyed_container_rejects_wrong_lengths(spark, scratch):
+    path = os.path.join(scratch, "bad")
+    spark.createDataFrame([("k", b"\x00" * 31)], "key string, record binary").write.parquet(path)
+    with pytest.raises(PySparkException):
+        kpi_read_binary(spark, path).collect()
