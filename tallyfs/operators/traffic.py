@@ -172,12 +172,13 @@ def approx_payload_percentiles(flows: DataFrame, accuracy: int = 10000) -> DataF
 def heavy_hitter_keys(flows: DataFrame, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all valid records, with their counts.
 
-    Two jobs: a column-pruned count of the valid rows gives the threshold as a
-    scalar, then one per-key aggregation (combined map-side, so a hot key
-    costs one partial row per task) is filtered against it. The counts are
-    exact, which satisfies any error bound on the estimate.
+    One pass over the records: a per-key count (combined map-side, so a hot
+    key costs one partial row per task) is stored in the checkpoint folder,
+    the total comes from summing that much smaller table, and the same
+    table is filtered against it. The counts are exact, which satisfies any
+    error bound on the estimate.
     """
-    valid = valid_flows(flows)
-    n = valid.select("key").count()
-    return (valid.groupBy("key").agg(F.count(F.lit(1)).alias("records_estimate"))
-            .filter(F.col("records_estimate") >= F.lit(share * n)))
+    per_key = (valid_flows(flows).groupBy("key")
+               .agg(F.count(F.lit(1)).alias("records_estimate")).checkpoint())
+    n = per_key.agg(F.sum("records_estimate")).first()[0] or 0
+    return per_key.filter(F.col("records_estimate") >= F.lit(share * n))
