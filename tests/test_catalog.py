@@ -60,3 +60,15 @@ def test_usage_law_and_footprint(spark):
     fp = {r.root_id: tuple(r)[2:] for r in C.storage_footprint(e, roots).collect()}
     assert fp[1] == (4, 3, 1, 321, 963, 3 + 1 + 1 + 0) and fp[2] == (0, 0, 0, 0, 0, 0)
     assert [r.path for r in C.empty_directories(e).collect()] == ["/r/e"]
+
+
+def test_leftovers(spark):
+    rows = [entry(1, "/r/d", "dir"), entry(2, "/r/d/part-0", length=10), entry(3, "/r/d/.part-0.crc", length=1),
+            entry(4, "/r/d/.gone.crc", length=2), entry(5, "/r/d/_temporary", "dir"),
+            entry(6, "/r/d/_temporary/x", length=7), entry(7, "/r/d/._COPYING_f", length=3),
+            entry(8, "/r/d/g._COPYING_", length=4), entry(9, "/r/.crc", length=5)]
+    e = spark.createDataFrame(rows, COLS)
+    roots = spark.createDataFrame([(1, "/r")], "root_id long, root string")
+    got = sorted((r.path, r.kind, r.bytes) for r in C.leftover_entries(e, roots).collect())
+    assert got == [("/r/d/._COPYING_f", "partial_copy", 3), ("/r/d/.gone.crc", "orphan_checksum", 2),
+                   ("/r/d/_temporary", "temporary_dir", 7), ("/r/d/g._COPYING_", "partial_copy", 4)]
