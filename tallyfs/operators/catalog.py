@@ -171,8 +171,9 @@ def symlink_resolution(entries: DataFrame) -> DataFrame:
     """Follow every symlink through chains of links to its final target.
 
     Iterative frontier expansion: each round joins the unresolved links'
-    current position with the link table on the path (an equi-join, never a
-    product). A chain stops at a path that is not a link ('file', 'dir' or
+    current position with the listing on the path (an equi-join, never a
+    product); the listing is first cut down, in one pass, to the links and
+    the paths they point at. A chain stops at a path that is not a link ('file', 'dir' or
     'missing'), or when a path repeats ('cycle'; the final target is the
     first repeated path). The visited paths travel with each chain, so memory
     per row grows with that chain's length only. Each round's state is
@@ -180,7 +181,14 @@ def symlink_resolution(entries: DataFrame) -> DataFrame:
     """
     spark = entries.sparkSession
     checkpoint_root(spark)
-    kinds = entries.select("path", "is_dir", "is_symlink", "link_target")
+    listing = entries.select("path", "is_dir", "is_symlink", "link_target")
+    # every round only looks up links and link targets: restrict the listing
+    # to those paths once and store that small table
+    link_rows = listing.filter(F.col("is_symlink"))
+    needed = (link_rows.select("path")
+              .unionByName(link_rows.select(F.col("link_target").alias("path")))
+              .filter(F.col("path").isNotNull()).distinct())
+    kinds = listing.join(needed, "path", "left_semi").checkpoint()
     links = kinds.filter(F.col("is_symlink")).select(
         F.col("path").alias("lpath"), F.col("link_target").alias("next"))
     state = links.select(F.col("lpath").alias("path"), F.col("next").alias("cur"),
