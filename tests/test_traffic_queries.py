@@ -49,3 +49,21 @@ def test_flagship_layout_and_quarantine(spark, sf001, scratch):
         f"SELECT count(*) FROM '{sf001}/flow_records.parquet' WHERE key IS NULL OR up_pack_num IS NULL "
         "OR down_pack_num IS NULL OR up_payload IS NULL OR down_payload IS NULL").fetchall()[0][0]
     assert quarantined == expected > 0
+
+
+def test_lateness_is_strict_and_rounds_down(spark):
+    import datetime as dt
+
+    from tallyfs.operators.traffic import late_flow_records
+    from tallyfs.schemas import FLOW_RECORDS
+    t = dt.datetime(2026, 11, 1, 12)
+    us = dt.timedelta(microseconds=1)
+    rows = [(1, t + dt.timedelta(hours=1), t, "a", 1, 1, 1, 1),            # exactly the limit: on time
+            (2, t + dt.timedelta(hours=1) + us, t, "a", 1, 1, 1, 1),       # just over: late, 3600 s
+            (3, t + dt.timedelta(hours=2, seconds=59, microseconds=999999), t, None, None, 1, 1, 1),
+            (4, t, None, "a", 1, 1, 1, 1),                                  # no capture time
+            (5, t - dt.timedelta(hours=3), t, "a", 1, 1, 1, 1)]             # captured after arrival
+    df = spark.createDataFrame(rows, FLOW_RECORDS)
+    got = {r.record_id: r.lag_seconds for r in late_flow_records(df).collect()}
+    assert got == {2: 3600, 3: 7259}
+    assert {r.record_id for r in late_flow_records(df, 7200).collect()} == {3}
