@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from tallyfs.plans import storage, traffic
 
@@ -30,7 +31,9 @@ def rank_ok(values, v, q, tol=0.01):
     return lo <= hi and not (hi < q * n - tol * n or lo > q * n + tol * n)
 
 
-def test_payload_percentiles(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_percentiles(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     df = valid_flows(sf001)
     for r in traffic.approx_payload_percentiles(spark, sf001).collect():
         vals = sorted(df[df.route == r.route]["down_payload"].astype("int64").tolist())
@@ -39,7 +42,9 @@ def test_payload_percentiles(spark, sf001):
             assert rank_ok(vals, v, q), (r.route, q, v)
 
 
-def test_file_size_percentiles(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_size_percentiles(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     e = pq.read_table(os.path.join(sf001, "fs_entries.parquet")).to_pandas().drop_duplicates("entry_id")
     files = e[~e.is_dir & ~e.is_symlink]
     for r in storage.approx_file_size_percentiles(spark, sf001).collect():
