@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfs.llm.batches import with_computed
-from tallyfs.llm.piece_encoder import PieceEncoder
+from tallyfs.llm.piece_encoder import PieceEncoder, byte_characters, spell
 from tallyfs.llm.words import take_ranges
 from tallyfs.sources.tables import table_path
 
@@ -28,14 +28,6 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte: itself where it is
-    printable in Latin-1, else one from U+0100 on, in order."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
-
-
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """Tokens and ranks of a rank file."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
@@ -52,29 +44,32 @@ def halves(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     return parts[0], parts[1]
 
 
+def vocabulary(data: bytes) -> dict[str, int]:
+    """The tokens of a rank file, spelled in characters, with their ids."""
+    return {spell(token): rank for token, rank in read_ranks(data).items()}
+
+
 @lru_cache(maxsize=4)
 def build_encoder(data: bytes) -> PieceEncoder:
     """An encoder with the vocabulary of a rank file, made once a process."""
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    ranks, spelled = read_ranks(data), byte_characters()
-    spell = {token: "".join(spelled[b] for b in token) for token in ranks}
-    merges = [tuple(spell[h] for h in halves(token, ranks))
-              for token in sorted(ranks, key=ranks.get) if len(token) > 1]
-    tokenizer = Tokenizer(models.BPE(vocab={spell[t]: r for t, r in ranks.items()}, merges=merges))
+    ranks = read_ranks(data)
+    merges = [tuple(map(spell, halves(token, ranks))) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    tokenizer = Tokenizer(models.BPE(vocab=vocabulary(data), merges=merges))
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
         pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return PieceEncoder(tokenizer)
+    return PieceEncoder(tokenizer, lambda word: spell(word.encode()))
 
 
 @lru_cache(maxsize=4)
 def token_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all tokens in order of id, and where each id's start."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}
-    vocabulary = build_encoder(data).tokenizer.get_vocab()
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for spelled, i in vocabulary.items():
+    known = vocabulary(data)
+    tokens = [b""] * (max(known.values()) + 1)
+    for spelled, i in known.items():
         tokens[i] = bytes(byte_of[c] for c in spelled)
     return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfs.llm.piece_encoder import PieceEncoder
+from tallyfs.llm.piece_encoder import PieceEncoder, spell
 from tallyfs.llm.words import text_slices
 from tallyfs.session import scratch_path, ship_package
 from tallyfs.sources.storage import AtomicWriter, is_local_uri, read_range, to_local
@@ -40,13 +40,15 @@ PARTS = "part int, docs long, tokens long, width int, tokens_file string, offset
 
 @lru_cache(maxsize=4)
 def load_encoder(definition: str) -> PieceEncoder:
-    """An encoder from a tokenizer's JSON definition, made once a process.
+    """An encoder from the JSON definition of a byte-level tokenizer for lower-case
+    words, made once a process.
     Strings of special tokens in a text are ordinary text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(tokenizer)
+    # words are spelled in lower case, without the space before them
+    return PieceEncoder(tokenizer, lambda word: spell(word.strip().lower().encode()))
 
 
 def _encoded(columns, encoder: PieceEncoder, end_id: int):
