@@ -128,7 +128,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts["base"] = parts.tokens.cumsum() - parts.tokens
 
     def read(frames):
-        for row in pd.concat(frames).itertuples():
+        for row in (row for frame in frames for row in frame.itertuples()):
             bounds = _map(f"{folder}/{row.offsets_file}", "<u8", 0, row.docs + 1).astype(np.int64)
             at = 0
             while at < row.docs:
