@@ -31,16 +31,17 @@ def value_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def with_computed(df: DataFrame, column: str, schema: str,
-                  make: Callable[[pa.Array], list]) -> DataFrame:
-    """``df`` with the columns of ``schema`` computed from its ``column``.
+def with_computed(df: DataFrame, columns: str | list[str], schema: str,
+                  make: Callable[..., list]) -> DataFrame:
+    """``df`` with the columns of ``schema`` computed from its ``columns``.
 
-    The column holds texts or lists. ``make`` gets an Arrow slice of it and returns one array for each
-    new column. Slices hold a few megabytes, or a single longer value, so a
+    The first column holds texts or lists. ``make`` gets Arrow slices of the columns and
+    returns one array for each new column. Slices hold a few megabytes, or a single longer value, so a
     task's memory doesn't depend on the number of rows. A new column takes the
     place of one with the same name.
     """
     ship_package(df.sparkSession)
+    columns = [columns] if isinstance(columns, str) else columns
     new = parse_fields(schema)
     names = {f.name for f in new}
     kept = [f for f in df.schema if f.name not in names]
@@ -49,11 +50,11 @@ def with_computed(df: DataFrame, column: str, schema: str,
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(column)
-            for a, b in value_slices(texts):
-                columns = [batch.column(c).slice(a, b - a) for c in keep] + make(texts.slice(a, b - a))
+            for a, b in value_slices(batch.column(columns[0])):
+                out = [batch.column(c).slice(a, b - a) for c in keep]
+                out += make(*[batch.column(c).slice(a, b - a) for c in columns])
                 yield pa.RecordBatch.from_arrays(
-                    [c if c.type == f.type else c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
+                    [c if c.type == f.type else c.cast(f.type) for c, f in zip(out, arrow)], schema=arrow)
 
-    source = df if column in keep else df.select(*[f"`{c}`" for c in dict.fromkeys([*keep, column])])
+    source = df.select(*[f"`{c}`" for c in dict.fromkeys([*keep, *columns])])
     return source.mapInArrow(run, StructType(kept + new))

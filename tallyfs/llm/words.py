@@ -156,18 +156,35 @@ def hash_ranges(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` words from each position on; positions whose grams
-    would pass the end are left out. The caller drops grams that cross texts."""
+def gram_hashes(hashes: np.ndarray, n: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``n`` words from each position on, or from those of ``starts``.
+
+    Positions whose grams would pass the end are left out. The caller drops grams
+    that cross texts.
+    """
     count = max(0, len(hashes) - n + 1)
-    out = np.full(count, n, np.uint64)
+    out = np.full(count if starts is None else len(starts), n, np.uint64)
     for k in range(n):
         out *= np.uint64(_BASE)
-        out += hashes[k:k + count]
+        out += hashes[k:k + count] if starts is None else hashes[starts + k]
         out ^= out >> np.uint64(29)
     return mix(out, n)
 
 
+def winnow(values: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
+    """Positions that hold the smallest value, the first of equal ones, of some
+    window of ``width`` values. The windows start at the positions ``inside`` marks."""
+    count = max(0, len(values) - width + 1)
+    low, at = values[:count].copy(), np.arange(count)
+    for k in range(1, width):
+        less = values[k:k + count] < low
+        low[less] = values[k:k + count][less]
+        at[less] = np.flatnonzero(less) + k
+    chosen = np.zeros(len(values), bool)
+    chosen[at[inside[:count]]] = True
+    return np.flatnonzero(chosen)
+
+
 def shingles(words: Words, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's ``n``-word shingles in order, and where each text's start.
 
