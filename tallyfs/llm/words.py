@@ -68,11 +68,13 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 class Words:
     """Words of a run of texts.
 
-    ``starts`` and ``ends`` are byte positions in ``data``; words of text ``i``
+    ``starts`` and ``ends`` are byte positions in ``data`` and in ``lower``, the same
+    in lower case with 0 for separators; words of text ``i``
     are those from ``first[i]`` up to ``first[i + 1]``.
     """
 
     data: np.ndarray
+    lower: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -131,7 +133,7 @@ def find_words(column, table: np.ndarray) -> Words:
     if len(joined):
         starts = np.sort(np.concatenate([starts, joined]), kind="stable")
         ends = np.sort(np.concatenate([ends, joined]), kind="stable")
-    return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), hash_ranges(low, starts, ends))
+    return Words(data, low, bounds, starts, ends, np.searchsorted(starts, bounds), hash_ranges(low, starts, ends))
 
 
 def hash_ranges(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
