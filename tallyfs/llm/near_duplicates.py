@@ -8,8 +8,8 @@ Documents whose signatures agree in a band of bins share a bucket.
 A bucket's members are compared with one of them, its centre, so the number of
 pairs follows that of documents. The member that shares most buckets is the
 centre, because the text that others were copied from is nearest to all. Pairs are
-confirmed on the full sets. Members that aren't in the centre's component then
-get a centre of their own, until a round finds no new link.
+confirmed on the full sets. Members that aren't in the centre's component then get
+another centre from among them, which is compared with the whole bucket.
 
 Documents with equal sets count as one all along.
 """
@@ -28,7 +28,7 @@ from tallyfs.llm.words import SPACED, find_words, mix, shingles
 from tallyfs.session import scratch_path, ship_package
 from tallyfs.sources.tables import table_path
 
-BINS, BANDS = 256, 32
+BINS, BANDS, BAND_BINS = 512, 46, 11
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -65,7 +65,7 @@ def signatures(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
 
 def band_hashes(rows: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """A hash of each band of every signature, another one for each band."""
-    parts = rows.reshape(len(rows), bands, -1)
+    parts = rows[:, :bands * BAND_BINS].reshape(len(rows), bands, BAND_BINS)
     out = np.tile(np.arange(bands, dtype=np.uint64), (len(rows), 1))
     for k in range(parts.shape[2]):
         out = mix(out ^ parts[:, :, k], 1)
@@ -134,50 +134,40 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
                                     "set_id binary, elements binary", _elements)
                       .select("set_id", "elements").dropDuplicates(["set_id"]), f"{folder}/elements")
 
-    links, roots, turn = None, None, 0
-    while True:
-        pairs = _pairs_with_centres(members, roots, turn, percent)
-        found = stored(similar_sets(pairs, elements, percent), f"{folder}/links-{turn}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links, f"{folder}/components-{turn}")
-        turn += 1
+    centres = stored(_centres(members), f"{folder}/centres")
+    links = stored(similar_sets(_pairs(members.join(centres, "band"), percent), elements, percent), f"{folder}/links")
+    roots = components(links, f"{folder}/components")
+    # what isn't in the first centre's component gets a second one
+    rooted = members.join(small_or_shuffled(stored(roots.withColumnRenamed("node", "set_id"), f"{folder}/roots")), "set_id", "left") \
+        .withColumn("root", F.coalesce("root", "set_id"))
+    rooted = stored(rooted, f"{folder}/rooted")
+    main = rooted.join(centres, ["band"]).where("set_id = centre.set_id").select("band", F.col("root").alias("main"))
+    second = stored(_centres(rooted.join(main, "band").where("root != main"), "root"), f"{folder}/second")
+    pairs = _pairs(rooted.join(second, "band").where(F.col("root") != F.col("centre.root")), percent)
+    more = stored(similar_sets(pairs, elements, percent), f"{folder}/more-links")
+    if not more.isEmpty():
+        roots = components(links.union(more), f"{folder}/all-components")
 
     labels = sets.select("set_id", F.col("first_id").alias("component_id"))
-    if roots is not None:
-        named = roots.withColumnRenamed("node", "set_id").join(labels, "set_id")
-        named = named.join(named.groupBy("root").agg(F.min("component_id").alias("least_id")), "root")
-        labels = labels.join(named.select("set_id", "least_id"), "set_id", "left") \
-            .select("set_id", F.coalesce("least_id", "component_id").alias("component_id"))
+    named = roots.withColumnRenamed("node", "set_id").join(labels, "set_id")
+    named = named.join(named.groupBy("root").agg(F.min("component_id").alias("least_id")), "root")
+    labels = labels.join(named.select("set_id", "least_id"), "set_id", "left") \
+        .select("set_id", F.coalesce("least_id", "component_id").alias("component_id"))
     rows = sketches.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _pairs_with_centres(members: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Pairs of each bucket's centre with the members that aren't in its component.
+def _centres(members: DataFrame, *more: str) -> DataFrame:
+    """The member of each bucket that shares most buckets."""
+    return members.groupBy("band").agg(F.max(F.struct("weight", "set_id", "size", *more)).alias("centre"))
 
-    The first centre is the member that shares most buckets. Later ones come from
-    outside its component, one further down in that order each turn.
-    """
-    rank = F.struct("weight", "set_id")
-    if roots is None:
-        members = members.withColumn("root", F.col("set_id"))
-    else:
-        members = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .withColumn("root", F.coalesce("root", "set_id"))
-    chosen = lambda rows: rows.groupBy("band").agg(F.max(F.struct("weight", "set_id", "root", "size")).alias("centre"))
-    centres = chosen(members)
-    rest = members
-    for k in range(turn):
-        rest = rest.join(centres, "band").where(F.col("root") != F.col("centre.root") if k == 0 else
-                                                rank < F.struct("centre.weight", "centre.set_id")).drop("centre")
-        centres = chosen(rest)
-    pairs = members.join(centres, "band").where(
-        (F.col("root") != F.col("centre.root"))
-        & (F.least("size", "centre.size") * 100 >= F.greatest("size", "centre.size") * percent))
-    return pairs.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")).distinct()
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of members and centres that are near enough in size."""
+    near = F.least("size", "centre.size") * 100 >= F.greatest("size", "centre.size") * percent
+    return rows.where((F.col("set_id") != F.col("centre.set_id")) & near).select(
+        F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
