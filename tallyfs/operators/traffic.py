@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfs.functions.kpi import is_valid_kpi, route_of
 from tallyfs.schemas import COUNTERS
+from tallyfs.session import checkpoint_root
 
 FLOW_COLUMNS = ("record_id", "received_at", "ts", "key") + COUNTERS
 
@@ -69,6 +70,7 @@ def top_payload_keys(flows: DataFrame, n: int = 100) -> DataFrame:
     The limit is the feature here: ``orderBy().limit()`` plans as a per-partition
     top-n followed by one small merge, never a global sort.
     """
+    checkpoint_root(flows.sparkSession)
     per_key = (valid_flows(flows).groupBy("key")
                .agg((F.sum("up_payload") + F.sum("down_payload")).alias("total_payload"),
                     F.count(F.lit(1)).alias("records")))
@@ -178,6 +180,7 @@ def heavy_hitter_keys(flows: DataFrame, share: float = 0.01) -> DataFrame:
     table is filtered against it. The counts are exact, which satisfies any
     error bound on the estimate.
     """
+    checkpoint_root(flows.sparkSession)
     per_key = (valid_flows(flows).groupBy("key")
                .agg(F.count(F.lit(1)).alias("records_estimate")).checkpoint())
     n = per_key.agg(F.sum("records_estimate")).first()[0] or 0

@@ -23,7 +23,8 @@ def store(df: DataFrame, path: str, partition_by: str | list | None = None,
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
-    reader = df.sparkSession.read
+    # the declared schema also reads a table without rows
+    reader = df.sparkSession.read.schema(df.schema)
     if partition_by:
         reader = reader.option("basePath", path)
     return reader.parquet(path)

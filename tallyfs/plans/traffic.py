@@ -134,7 +134,8 @@ def write_text_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write ``(route, line)`` rows as text files partitioned by route and return
     the lines read back from the folder (a route without rows has no folder)."""
     lines.write.mode("errorifexists").partitionBy("route").option("lineSep", "\n").text(path)
-    back = lines.sparkSession.read.option("lineSep", "\n").option("basePath", path).text(path)
+    back = (lines.sparkSession.read.schema("value string, route int").option("lineSep", "\n")
+            .option("basePath", path).text(path))
     return back.select(F.col("route").cast("int").alias("route"), F.col("value").alias("line"))
 
 

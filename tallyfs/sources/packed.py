@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from tallyfs.functions.kpi import RECORD_BYTES, is_decodable, pack_record, unpack_record
 from tallyfs.operators.kpi import Split
 from tallyfs.schemas import COUNTERS
-from tallyfs.session import ship_package
+from tallyfs.session import scratch_path, ship_package
+from tallyfs.sources.listing import list_tree
 
 RANGE_BYTES = 64 << 20  # bytes per read task; a multiple of the record size
 RAW_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in COUNTERS])
@@ -59,30 +60,26 @@ def _decode_ranges(batches):
     from tallyfs.sources.storage import read_range
 
     for batch in batches:
-        cols = [[] for _ in COUNTERS]
         for uri, offset, length in zip(batch.column("path").to_pylist(),
                                        batch.column("offset").to_pylist(),
                                        batch.column("length").to_pylist()):
             data = read_range(uri, offset, length)
             arr = np.frombuffer(data, dtype=">i8").reshape(-1, 4).astype(np.int64)
-            for i in range(4):
-                cols[i].append(arr[:, i])
-        if cols[0]:
+            # a range at a time, so a task never holds more than one
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c), pa.int64()) for c in cols], names=list(COUNTERS))
+                [pa.array(np.ascontiguousarray(arr[:, i]), pa.int64()) for i in range(4)], names=list(COUNTERS))
 
 
 def read_raw_records(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read bare concatenated 32-byte records below ``path`` in parallel.
 
-    The file listing comes from the ``binaryFile`` source without its content
-    column, so only metadata is read on the driver side. Each file is cut into
+    Every file counts, also those whose names start with ``_`` or ``.``. Each file is cut into
     ranges of ``range_bytes`` (a multiple of 32); ranges are spread over tasks
     by a round-robin repartition and decoded with NumPy.
     """
     assert range_bytes % RECORD_BYTES == 0
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*").load(path).select("path", "length"))
+    roots = spark.createDataFrame([(path, path)], "root string, dir string")
+    files = list_tree(spark, roots, scratch_path(spark, "raw-files")).filter(~F.col("is_dir")).select("path", "length")
     checked = files.select(
         "path",
         F.when(F.col("length") % RECORD_BYTES == 0, F.col("length"))

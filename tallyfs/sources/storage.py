@@ -302,6 +302,26 @@ def is_dir(uri: str) -> bool:
     return fs.get_file_info(path).type == pafs.FileType.Directory
 
 
+def copy_link(src: str, dst: str, tmp_dir: str) -> None:
+    """Recreate a local link at ``dst``, with the same target as written in ``src``."""
+    if not (is_local_uri(src) and is_local_uri(dst)) or not os.path.islink(to_local(src)):
+        raise OSError(f"{src} is a folder, not a link that can be copied")
+    target, tmp = to_local(dst), os.path.join(to_local(tmp_dir), os.urandom(8).hex())
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.makedirs(to_local(tmp_dir), exist_ok=True)
+    os.symlink(os.readlink(to_local(src)), tmp)
+    try:
+        os.replace(tmp, target)
+    except OSError:
+        os.unlink(tmp)
+        raise
+
+
+def is_dangling(uri: str) -> bool:
+    """True for a local link whose target is missing."""
+    return is_local_uri(uri) and os.path.islink(to_local(uri)) and not os.path.exists(to_local(uri))
+
+
 def delete(uri: str) -> None:
     """Remove a file, link or folder tree; a missing path is not an error."""
     if is_local_uri(uri):

@@ -33,8 +33,9 @@ FLOW_COLUMNS = ("record_id", "received_at", "ts", "key") + COUNTERS
 HOURLY_SCHEMA = "hour timestamp_ntz, route int, records bigint, up_payload bigint, down_payload bigint"
 
 
-def flow_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The landing folder as a stream of flow records (declared schema)."""
+def flow_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream of flow records (declared schema). A batch
+    takes all files that wait, or at most ``files_per_batch``."""
     reader = spark.readStream.schema(FLOW_RECORDS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,7 +49,8 @@ def _run(writer, checkpoint: str):
         raise q.exception()
 
 
-def route_totals(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def route_totals(spark: SparkSession, landing: str, work: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Running per-key totals with routes; invalid rows go to
     ``work/quarantine``. Returns the current totals.
 
@@ -60,7 +62,7 @@ def route_totals(spark: SparkSession, landing: str, work: str) -> DataFrame:
     to the whole table. The current totals are the latest change per key,
     read with ``max_by`` aggregates that combine map-side.
     """
-    stream = flow_stream(spark, landing)
+    stream = flow_stream(spark, landing, files_per_batch)
     ok = is_valid_kpi()
     _run(stream.filter(~ok).writeStream.format("parquet").option("path", f"{work}/quarantine"),
          f"{work}/checkpoint-quarantine")
@@ -84,11 +86,12 @@ def current_totals(spark: SparkSession, changes: str) -> DataFrame:
     return latest.select("key", route_of("key").alias("route"), *COUNTERS)
 
 
-def route_sink(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def route_sink(spark: SparkSession, landing: str, work: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Append every valid record with its route to ``work/routed``
     (partitioned by route) and invalid ones to ``work/quarantine``; both are
     file sinks, exactly-once across restarts. Returns the routed folder."""
-    stream = flow_stream(spark, landing)
+    stream = flow_stream(spark, landing, files_per_batch)
     ok = is_valid_kpi()
     routed = stream.filter(ok).select("record_id", "received_at", "key", *COUNTERS,
                                       route_of("key").alias("route"))
@@ -106,7 +109,8 @@ def _hourly(stream: DataFrame) -> DataFrame:
         F.sum("down_payload").alias("down_payload"))
 
 
-def hourly_traffic(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def hourly_traffic(spark: SparkSession, landing: str, work: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Hourly per-route windows on capture time that keep counting late rows.
 
     No watermark: the state holds one row per (hour, route), which grows by
@@ -114,7 +118,7 @@ def hourly_traffic(spark: SparkSession, landing: str, work: str) -> DataFrame:
     windows are merged into ``work/hourly`` by key in ``foreachBatch``.
     """
     table = VersionedTable(spark, f"{work}/hourly")
-    valid = flow_stream(spark, landing).filter(is_valid_kpi() & F.col("ts").isNotNull())
+    valid = flow_stream(spark, landing, files_per_batch).filter(is_valid_kpi() & F.col("ts").isNotNull())
     agg = _hourly(valid).select(F.col("w.start").alias("hour"), "route", "records", "up_payload",
                                 "down_payload")
 
@@ -133,7 +137,8 @@ def hourly_traffic(spark: SparkSession, landing: str, work: str) -> DataFrame:
 
 
 def hourly_traffic_watermarked(spark: SparkSession, landing: str, work: str,
-                               delay: str = "2 hours") -> DataFrame:
+                               delay: str = "2 hours",
+        files_per_batch: int | None = None) -> DataFrame:
     """Hourly per-route windows with a watermark: each window is appended
     once, after the watermark passes its end, and rows later than the
     watermark are dropped.
@@ -144,7 +149,7 @@ def hourly_traffic_watermarked(spark: SparkSession, landing: str, work: str,
     """
     if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
         raise ValueError("event-time watermarks need a UTC session (spark.sql.session.timeZone)")
-    stream = flow_stream(spark, landing)
+    stream = flow_stream(spark, landing, files_per_batch)
     ok = is_valid_kpi() & F.col("ts").isNotNull() & (F.col("ts") <= F.col("received_at"))
     # watermarks need a zoned timestamp; in a UTC session the cast keeps the wall-clock value
     timed = stream.filter(ok).withColumn("ts", F.col("ts").cast("timestamp"))
@@ -159,7 +164,8 @@ def hourly_traffic_watermarked(spark: SparkSession, landing: str, work: str,
         "records", "up_payload", "down_payload")
 
 
-def flow_upsert(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def flow_upsert(spark: SparkSession, landing: str, work: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Merge streamed records into a table keyed by record id: a later
     ``received_at`` replaces the stored row, an equal or earlier one changes
     nothing.
@@ -173,7 +179,7 @@ def flow_upsert(spark: SparkSession, landing: str, work: str) -> DataFrame:
     def changes(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
 
-    _run(flow_stream(spark, landing).writeStream.foreachBatch(changes), f"{work}/checkpoint")
+    _run(flow_stream(spark, landing, files_per_batch).writeStream.foreachBatch(changes), f"{work}/checkpoint")
     schema = T.StructType(FLOW_RECORDS.fields + [T.StructField("batch_id", T.LongType())])
     if stored_path_exists(spark, f"{work}/changes"):
         log = spark.read.schema(schema).parquet(f"{work}/changes")

@@ -262,3 +262,22 @@ def test_copy_refuses_writes_onto_sources(spark, tree, scratch):
     assert os.path.islink(os.path.join(tree, "sub", "link"))
     with open(os.path.join(out, "sub", "link"), "rb") as f:
         assert f.read() == b"A\n"
+
+
+def test_raw_records_in_files_with_hidden_names(spark, scratch):
+    from tallyfs.sources.packed import read_raw_records
+    for name in ("a.bin", "_b.bin", ".c.bin"):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(b"".join(i.to_bytes(8, "big") for i in range(4)))
+    assert read_raw_records(spark, scratch).count() == 3
+
+
+def test_moving_a_link_to_a_folder_keeps_the_link(spark, scratch):
+    from tallyfs.sources.transfer import copy_files
+    os.makedirs(os.path.join(scratch, "real"))
+    link, target = os.path.join(scratch, "link"), os.path.join(scratch, "moved")
+    os.symlink(os.path.join(scratch, "real"), link)
+    plan = spark.createDataFrame([(1, link, target, "create", False, "2026-11-01")],
+                                 "request_id long, src string, target string, action string, src_is_dir boolean, requested_at string")
+    assert copy_files(plan, scratch + "/work", delete_source=True).first().status == "moved"
+    assert os.path.islink(target) and not os.path.lexists(link) and os.path.isdir(os.path.join(scratch, "real"))
