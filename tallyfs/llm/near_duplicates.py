@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tallyfs.llm.batches import with_computed
 from tallyfs.llm.components import components
-from tallyfs.llm.tables import small_or_shuffled, stored
+from tallyfs.llm.tables import stored
 from tallyfs.llm.words import SPACED, find_words, mix, shingles
-from tallyfs.session import scratch_path, ship_package
+from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
 BINS, BANDS, BAND_BINS = 512, 46, 11
@@ -81,27 +81,19 @@ def _sketch(column: pa.Array) -> list:
             pa.ListArray.from_arrays(pa.array(first), pa.array(bands.ravel()))]
 
 
-def _elements(column: pa.Array) -> list:
-    sets = shingle_sets(column)
-    return [pa.array(set_ids(sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-
-
-def similar_sets(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose sets' intersection is at least ``percent`` of their union."""
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                at = np.searchsorted(x, y)
-                common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) whose sets' intersection is at least ``percent`` of their
+    union. Texts are joined, which take less room than their sets."""
+    def compare(left, right):
+        keep = []
+        for x, y in zip(shingle_sets(left), shingle_sets(right)):
+            common = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+            keep.append(100 * common >= percent * (len(x) + len(y) - common))
+        return [pa.array(keep, pa.bool_())]
 
-    # few rows a batch, since each holds two sets
-    return (pairs.join(elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left_set")), "a")
-            .join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right_set")), "b")
-            .mapInArrow(compare, "a binary, b binary"))
+    both = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("right")), "b"))
+    return with_computed(both, ["left", "right"], "similar boolean", compare).where("similar").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,37 +106,35 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     doc_id is never the smallest; rows that share a doc_id are kept or not together.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     folder = scratch_path(spark, "near-duplicates")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     sketches = stored(with_computed(texts, "text", "n_shingles long, set_id binary, bands array<long>", _sketch)
                       .drop("text"), f"{folder}/sketches")
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"),
+        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"),
         F.first("bands").alias("bands")), f"{folder}/sets")
 
     banded = sets.select("set_id", "size", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/shared")
-    members = stored(banded.join(small_or_shuffled(shared), "band"), f"{folder}/members")
+    members = stored(banded.join(shared.hint("merge"), "band"), f"{folder}/members")
     weights = members.groupBy("set_id").agg(F.sum("members").alias("weight"))
     members = stored(members.drop("members").join(weights, "set_id"), f"{folder}/weighted")
 
-    needed = stored(sets.join(weights, "set_id", "left_semi").select("text_key").distinct(), f"{folder}/needed")
-    elements = stored(with_computed(texts.join(small_or_shuffled(needed), "text_key", "left_semi").select("text"), "text",
-                                    "set_id binary, elements binary", _elements)
-                      .select("set_id", "elements").dropDuplicates(["set_id"]), f"{folder}/elements")
+    # one text of each set; repeated rows meet in the join, so dropping them takes no further shuffle
+    needed = sets.join(weights, "set_id", "left_semi").select("row_key", "set_id")
+    chosen = stored(texts.join(needed.hint("merge"), "row_key").dropDuplicates(["row_key"]).select("set_id", "text"), f"{folder}/chosen")
 
     centres = stored(_centres(members), f"{folder}/centres")
-    links = stored(similar_sets(_pairs(members.join(centres, "band"), percent), elements, percent), f"{folder}/links")
+    links = stored(similar_texts(_pairs(members.join(centres, "band"), percent), chosen, percent), f"{folder}/links")
     roots = components(links, f"{folder}/components")
     # what isn't in the first centre's component gets a second one
-    rooted = members.join(small_or_shuffled(stored(roots.withColumnRenamed("node", "set_id"), f"{folder}/roots")), "set_id", "left") \
+    rooted = members.join(roots.withColumnRenamed("node", "set_id").hint("merge"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     rooted = stored(rooted, f"{folder}/rooted")
     main = rooted.join(centres, ["band"]).where("set_id = centre.set_id").select("band", F.col("root").alias("main"))
     second = stored(_centres(rooted.join(main, "band").where("root != main"), "root"), f"{folder}/second")
     pairs = _pairs(rooted.join(second, "band").where(F.col("root") != F.col("centre.root")), percent)
-    more = stored(similar_sets(pairs, elements, percent), f"{folder}/more-links")
+    more = stored(similar_texts(pairs, chosen, percent), f"{folder}/more-links")
     if not more.isEmpty():
         roots = components(links.union(more), f"{folder}/all-components")
 
