@@ -15,11 +15,13 @@ from tallyfs.llm.tables import small_or_shuffled, stored
 from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
-# Spellings that are the same in a licence: (pattern, common form), after lower-casing.
+# A line that only names who holds the rights.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b[^\p{L}\n]*(\d|\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$"
+# Spellings that are the same in a licence, in lower-case words without punctuation: (pattern, common form).
 SPELLINGS = [
-    (r"\blicence", "license"), (r"\bsub[- ]licen[cs]e", "sublicense"), (r"\bnon[- ]commercial", "noncommercial"),
-    (r"\bcopyright (owner|holder)s?", "copyright holder"), (r"\bfavour", "favor"), (r"\bhttps?://", "http "),
-    (r"\bmerchantibility", "merchantability"), (r"\bper cent", "percent"), (r"&", " and "), (r"\bv(ersion)?[. ]*(?=\d)", "version "),
+    (r"\b(sub|non)(licen|commercial)", "$1 $2"), (r"\blicenc", "licens"), (r"\b(copyright\s)(owner|holder)s?\b", "$1holder"),
+    (r"\bfavour", "favor"), (r"\bhttps\b", "http"), (r"\bmerchantibility", "merchantability"), (r"\bpercent", "per cent"),
+    (r"\bv(ersion)?(?=\d)", "version "), (r"\bv(?=\s\d)", "version"),
 ]
 
 # Public licence texts and the one-line notices in common use.
@@ -62,13 +64,20 @@ KNOWN = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """What two licence texts have in common when they say the same."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b[^\p{L}\n]*(\d|\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    text = F.regexp_replace(text, r"\s+", " ")
+def common_words(text: Column) -> Column:
+    """The words of a text in their common spelling, on the same lines as before.
+    Copyright lines and lines without words are empty."""
+    text = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    text = F.replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), F.lit("&"), F.lit(" and "))
+    text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), " ?\n ?", "\n")
     for pattern, common in SPELLINGS:
         text = F.regexp_replace(text, pattern, common)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(text)
+
+
+def canonical(words: Column) -> Column:
+    """What two licence texts have in common when they say the same: their common words on one line."""
+    return F.trim(F.regexp_replace(words, r"\s+", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -85,18 +94,19 @@ def find_licences(docs: DataFrame, licences: DataFrame, folder: str | None = Non
     match nothing. Rows with the same doc_id count as one document.
     """
     folder = folder or scratch_path(docs.sparkSession, "licences")
-    digest = lambda text: F.sha2(canonical(text).cast("binary"), 256)
-    known = stored(licences.where(canonical(F.col("text")) != "").select("licence", digest(F.col("text")).alias("digest")).distinct(),
-                   f"{folder}/known")
-    text = F.regexp_replace("text", r"\r\n?", "\n")
-    lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n\s*\n")
-    parts = docs.where("text is not null").select(
-        "doc_id", F.explode(F.concat(F.array(F.struct(text.alias("part"), F.lit(True).alias("whole"))),
-                                     # one line is no paragraph, and a text of one part is whole
-                                     F.transform(F.filter(paragraphs, lambda p: p.contains("\n") & (F.size(paragraphs) > 1)),
-                                                 lambda p: F.struct(p.alias("part"), F.lit(False).alias("whole"))),
-                                     F.transform(F.filter(lines, lambda p: (p != "") & (F.size(lines) > 1)),
-                                                 lambda p: F.struct(p.alias("part"), F.lit(False).alias("whole"))))).alias("p"))
+    digest = lambda words: F.sha2(canonical(words).cast("binary"), 256)
+    known = stored(licences.select("licence", common_words(F.col("text")).alias("words")).where(canonical(F.col("words")) != "")
+                   .select("licence", digest(F.col("words")).alias("digest")).distinct(), f"{folder}/known")
+    # texts are put in common words once, and their parts are cut from these
+    texts = docs.where("text is not null").select("doc_id", common_words(F.col("text")).alias("words")) \
+        .select("doc_id", "words", F.split("words", "\n").alias("lines"), F.split("words", "\n\n+").alias("paragraphs"))
+    part = lambda words, whole=False: F.struct(words.alias("part"), F.lit(whole).alias("whole"))
+    # one line is no paragraph, and a text of one part is whole
+    paragraphs = F.filter("paragraphs", lambda p: p.contains("\n") & (F.size("paragraphs") > 1))
+    lines = F.filter("lines", lambda p: (p != "") & (F.size("lines") > 1))
+    # no list is empty, but a plain explode would build each a second time to check that
+    parts = texts.select("doc_id", F.explode_outer(F.concat(
+        F.array(part(F.col("words"), True)), F.transform(F.concat(paragraphs, lines), lambda p: part(p)))).alias("p"))
     return (parts.select("doc_id", "p.whole", digest(F.col("p.part")).alias("digest")).join(small_or_shuffled(known), "digest")
             .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole"), F.count("*").alias("places")))
 
