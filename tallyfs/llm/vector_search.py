@@ -52,20 +52,19 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _blocks(queries: DataFrame, scale: int, folder: str) -> DataFrame:
-    """Query blocks of at most BLOCK_ROWS rows as (block, data), a few megabytes each."""
+    """Query blocks of about BLOCK_ROWS rows as (block, data), a few megabytes each."""
     def pack(batches):
-        for batch in batches:
-            for a in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(a, BLOCK_ROWS)
-                values, valid = whole_vectors(part.column("vector"), scale)
-                ids = part.column("id").to_numpy(zero_copy_only=False)
-                file = io.BytesIO()
-                np.savez(file, ids=ids[valid].astype(np.int64), values=values[valid])
-                yield pa.RecordBatch.from_pydict({"data": pa.array([file.getvalue()], pa.binary())})
-
-    rows = queries.select("id", "vector").distinct()
-    packed = stored(rows.mapInArrow(pack, "data binary"), f"{folder}/queries")
-    return stored(packed.withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
+        if batches := list(batches):
+            part = pa.Table.from_batches(batches)
+            values, valid = whole_vectors(part.column("vector"), scale)
+            file = io.BytesIO()
+            np.savez(file, ids=part.column("id").to_numpy()[valid].astype(np.int64), values=values[valid])
+            yield pa.RecordBatch.from_pydict({"data": pa.array([file.getvalue()], pa.binary())})
+
+    rows = stored(queries.select("id", "vector").distinct(), f"{folder}/queries")
+    # rows are dealt out evenly, so a partition is a block however many files they come from
+    packed = rows.repartition(max(1, -(-rows.count() // BLOCK_ROWS))).mapInArrow(pack, "data binary")
+    return stored(stored(packed, f"{folder}/packed").withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, vec_id: str = "vec_id",
