@@ -69,7 +69,9 @@ def common_words(text: Column) -> Column:
     Copyright lines and lines without words are empty."""
     text = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     text = F.replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), F.lit("&"), F.lit(" and "))
-    text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), " ?\n ?", "\n")
+    # single spaces, by far the most common, need no replacement
+    text = F.regexp_replace(text, r" ?[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| {2,}", " ")
+    text = F.replace(F.replace(text, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
     for pattern, common in SPELLINGS:
         text = F.regexp_replace(text, pattern, common)
     return F.trim(text)
@@ -77,7 +79,7 @@ def common_words(text: Column) -> Column:
 
 def canonical(words: Column) -> Column:
     """What two licence texts have in common when they say the same: their common words on one line."""
-    return F.trim(F.regexp_replace(words, r"\s+", " "))
+    return F.trim(F.regexp_replace(F.translate(words, "\n", " "), " {2,}", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -94,7 +96,8 @@ def find_licences(docs: DataFrame, licences: DataFrame, folder: str | None = Non
     match nothing. Rows with the same doc_id count as one document.
     """
     folder = folder or scratch_path(docs.sparkSession, "licences")
-    digest = lambda words: F.sha2(canonical(words).cast("binary"), 256)
+    # never null, or the join would compute it twice to drop nulls
+    digest = lambda words: F.coalesce(F.sha2(canonical(words).cast("binary"), 256), F.lit(""))
     known = stored(licences.select("licence", common_words(F.col("text")).alias("words")).where(canonical(F.col("words")) != "")
                    .select("licence", digest(F.col("words")).alias("digest")).distinct(), f"{folder}/known")
     # texts are put in common words once, and their parts are cut from these
