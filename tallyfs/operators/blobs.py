@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfs.session import ship_package
+from tallyfs.session import scratch_path, ship_package
 
 
 def dir_of(rel_path="rel_path") -> Column:
@@ -36,20 +36,17 @@ def blob_length_mismatch(blobs: DataFrame) -> DataFrame:
 def duplicate_content_files(blobs: DataFrame) -> DataFrame:
     """Files whose non-empty content occurs in two or more files.
 
-    Two passes keep the cost of SHA-256 proportional to the duplicates: a
-    cheap 64-bit hash with the length finds candidate groups (only small
-    rows shuffle), then SHA-256 is computed for the candidates alone and
-    decides the groups exactly. Group sizes come from an aggregation joined
-    back on the digest, so a very common content value is a skewed join that
-    adaptive execution splits, not one task's group.
+    Every file is read and digested once. The digests are stored in the
+    checkpoint folder, so only paths, lengths and digests are shuffled. Group
+    sizes come from an aggregation joined back on the digest, so a very common
+    content value is a skewed join that adaptive execution splits, not one
+    task's group.
     """
-    sized = blobs.filter(F.octet_length("content") > 0).select(
-        "rel_path", "content", F.octet_length("content").cast("long").alias("length"),
-        F.xxhash64("content").alias("xx"))
-    candidates = (sized.groupBy("length", "xx").agg(F.count(F.lit(1)).alias("n"))
-                  .filter(F.col("n") >= 2).select("length", "xx"))
-    keyed = (sized.join(candidates, ["length", "xx"], "left_semi")
-             .select("rel_path", F.sha2("content", 256).alias("content_sha256"), "length"))
+    spark, folder = blobs.sparkSession, scratch_path(blobs.sparkSession, "digests")
+    digests = blobs.filter(F.octet_length("content") > 0).select(
+        "rel_path", F.sha2("content", 256).alias("content_sha256"), F.octet_length("content").cast("long").alias("length"))
+    digests.write.parquet(folder)
+    keyed = spark.read.schema(digests.schema).parquet(folder)
     groups = (keyed.groupBy("content_sha256", "length").agg(F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") >= 2))
     return keyed.join(groups, ["content_sha256", "length"]).select(

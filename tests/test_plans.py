@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from tallyfs.functions import kpi as K
+from tallyfs.operators.blobs import duplicate_content_files
 from tallyfs.operators.kpi import kpi_totals, route_totals, split_valid
 from tallyfs.plans import storage, traffic
 from tallyfs.sources.packed import decode_packed
@@ -52,3 +53,8 @@ def test_listing_analytics_stay_in_the_jvm(spark, sf001):
         p = plan_of(job(spark, sf001))
         assert not any(n in p for n in PYTHON_NODES), job.__name__
         assert "ReadSchema" in p
+
+
+def test_duplicate_search_shuffles_no_content(spark, sf001):
+    plan = plan_of(duplicate_content_files(read_table(spark, sf001, "file_blobs")))
+    assert " content#" not in plan and "[content#" not in plan and "sha2(" not in plan
