@@ -17,7 +17,7 @@ from tallyfs.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality network scores below 0.5."""
+    """Drop documents that the quality network scores below 0.5; none if no document has a label."""
     network = quality.fit_quality(docs, spark.read.parquet(table_path(tables_dir, "labels")))
     scored = quality.score_quality(docs, network, score="quality_score")
     return scored.where("quality_score >= 0.5").select(*docs.columns)

@@ -91,7 +91,10 @@ class ByteNetwork:
         return {"filters": filters, "offset": back.sum(0), "out": error @ both, "bias": error.sum(keepdims=True)}
 
     def fit(self, column: pa.Array, labels: np.ndarray, least_steps: int = 1200, batch: int = 32, rate: float = 0.01) -> None:
-        """Adam on shuffled batches of documents, in whole passes over them."""
+        """Adam on shuffled batches of documents, in whole passes over them. Without
+        any document there is nothing to tell texts apart by, and all score 0.5."""
+        if not len(labels):
+            self.weights["out"][:] = self.weights["bias"][:] = 0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         rng, step = np.random.default_rng(1), 0
@@ -114,10 +117,11 @@ def _fit(frames):
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE_ROWS) -> ByteNetwork:
     """A network fitted in one task on at most ``rows`` labelled documents (1: good).
-    Without any it keeps its first weights."""
+    Without any it scores every text 0.5."""
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, rows).orderBy("doc_id", "text").coalesce(1)
     network = ByteNetwork()
+    network.fit(pa.array([], pa.large_string()), np.zeros(0, np.float32))
     for row in sample.select("text", "label").mapInPandas(_fit, "weights binary").collect():
         network.weights = pickle.loads(row.weights)
     return network
