@@ -84,7 +84,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     folder = scratch_path(spark, "nearest")
     named = lambda df: df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")).where("id is not null")
     blocks = _blocks(named(queries), scale, folder)
-    candidates, found = named(vectors), None
+    # every pass counts candidates, so repeated rows are dropped before the first
+    candidates, found = stored(named(vectors).distinct(), f"{folder}/candidates"), None
     for block in [r.block for r in blocks.select("block").collect()]:  # a number for each 2048 queries
         data = np.load(io.BytesIO(blocks.where(F.col("block") == block).first().data))
         if len(data["ids"]):
@@ -161,7 +162,7 @@ def _search(candidates: DataFrame, ids: np.ndarray, values: np.ndarray, k: int,
 
     names = spark.createDataFrame([(i, int(q)) for i, q in enumerate(ids)], "query long, query_id long")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (candidates.mapInArrow(keep, "query long, vec_id long, score long").distinct()
+    return (candidates.mapInArrow(keep, "query long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .join(F.broadcast(names), "query").select("query_id", "rank", "vec_id", "score"))
 

@@ -23,6 +23,18 @@ def test_same_as_sorting_all_scores(spark, monkeypatch):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(6)
+    rows = [(i, [float(rng.randrange(-9, 9)) for _ in range(4)]) for i in range(40)]
+    df = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>").repartition(4)
+    got = vector_search.nearest(df, df.where("vec_id < 5"), k=5, scale=1).collect()
+    expected = []
+    for q in range(5):
+        scores = sorted((-sum(a * b for a, b in zip(rows[q][1], v)), i) for i, v in rows if i != q)
+        expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:5])]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_fewer_vectors_than_asked_for(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-1.0])], "vec_id long, embedding array<double>")
     got = vector_search.nearest(df, df.where("vec_id = 0"), k=5, scale=1).collect()
