@@ -3,14 +3,19 @@
 Texts that say the same get the same canonical form: case, punctuation and white
 space don't count, copyright lines are left out, and spellings that licences use for
 each other become one. A whole document and each of its lines and paragraphs are
-digested and joined with the digests of known licences. All of it is SQL expressions.
+digested and joined with the digests of known licences. Longer licences are also
+sought inside the whole text, however it is cut into lines and paragraphs.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfs.llm.batches import with_computed
 from tallyfs.llm.tables import small_or_shuffled, stored
 from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
@@ -24,6 +29,9 @@ SPELLINGS = [
     (r"\bv(ersion)?(?=\d)", "version "), (r"\bv(?=\s\d)", "version"),
 ]
 
+# Licences of more characters take several lines, so they are sought in whole texts.
+LONG = 200
+
 # Public licence texts and the one-line notices in common use.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
@@ -87,11 +95,38 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(KNOWN, "licence string, text string")
 
 
+def _long_licences(texts: pa.Array, known: list[tuple[str, str, list[str]]]) -> list:
+    """The digests of the ``known`` (digest, text, names) that each text holds; whether it
+    holds nothing else but a title; and how often, besides its equal lines and paragraphs."""
+    found = []
+    for text in texts.to_pylist():
+        flat, rows = f" {' '.join(text.split())} ", []
+        for digest, licence, names in known:
+            at, places, whole = flat.find(f" {licence} "), 0, False
+            while at >= 0:
+                end = at + len(licence) + 1
+                whole |= end == len(flat) - 1 and _is_title(flat[:at].split(), names)
+                at, places = flat.find(f" {licence} ", end), places + 1
+            if places:
+                lines, paragraphs = text.split("\n"), re.split("\n\n+", text)
+                parts = [text] + [p for p in paragraphs if "\n" in p and len(paragraphs) > 1] + lines * (len(lines) > 1)
+                rows.append((digest, whole, max(0, places - sum(" ".join(p.split()) == licence for p in parts))))
+        found.append(rows)
+    return [pa.array([[r[k] for r in rows] for rows in found], pa.list_(kind))
+            for k, kind in enumerate((pa.string(), pa.bool_(), pa.int32()))]
+
+
+def _is_title(words: list[str], names: list[str]) -> bool:
+    """Whether ``words`` are none or a heading such as "The MIT License (MIT)"."""
+    return not words or len(words) <= 8 and "license" in words and any(re.split(r"\W", n.lower())[0] in words for n in names)
+
+
 def find_licences(docs: DataFrame, licences: DataFrame, folder: str | None = None) -> DataFrame:
-    """Licences that a whole document, or one of its paragraphs or lines, states.
+    """Licences that a whole document, or one of its paragraphs or lines, states, and
+    longer ones anywhere in it.
 
     ``docs`` has doc_id and text, ``licences`` licence and text. Returns doc_id,
-    licence, whole (the document says nothing else) and places (how many of its
+    licence, whole (the document says nothing else, but may have a title) and places (how many of its
     parts match), a row for each pair. Null texts and texts without letters or digits
     match nothing. Rows with the same doc_id count as one document.
     """
@@ -99,19 +134,27 @@ def find_licences(docs: DataFrame, licences: DataFrame, folder: str | None = Non
     # never null, or the join would compute it twice to drop nulls
     digest = lambda words: F.coalesce(F.sha2(canonical(words).cast("binary"), 256), F.lit(""))
     known = stored(licences.select("licence", common_words(F.col("text")).alias("words")).where(canonical(F.col("words")) != "")
-                   .select("licence", digest(F.col("words")).alias("digest")).distinct(), f"{folder}/known")
+                   .select("licence", digest(F.col("words")).alias("digest"), canonical(F.col("words")).alias("known_text")).distinct(),
+                   f"{folder}/known")
+    long = [tuple(r) for r in known.where(F.length("known_text") > LONG).groupBy("digest", "known_text")
+            .agg(F.collect_set("licence")).collect()]
+    known = known.drop("known_text")
     # texts are put in common words once, and their parts are cut from these
-    texts = docs.where("text is not null").select("doc_id", common_words(F.col("text")).alias("words")) \
-        .select("doc_id", "words", F.split("words", "\n").alias("lines"), F.split("words", "\n\n+").alias("paragraphs"))
-    part = lambda words, whole=False: F.struct(words.alias("part"), F.lit(whole).alias("whole"))
+    texts = with_computed(docs.where("text is not null").select("doc_id", common_words(F.col("text")).alias("words")), "words",
+                          "digests array<string>, wholes array<boolean>, counts array<int>", lambda c: _long_licences(c, long)) \
+        .select("doc_id", "words", F.arrays_zip("digests", "wholes", "counts").alias("long"), F.split("words", "\n").alias("lines"), F.split("words", "\n\n+").alias("paragraphs"))
+    part = lambda words, whole=False: F.struct(
+        words.alias("part"), F.lit(whole).alias("whole"), F.lit(None).cast("string").alias("digest"), F.lit(1).alias("n"))
+    inside = F.transform("long", lambda r: F.struct(
+        F.lit("").alias("part"), r.wholes.alias("whole"), r.digests.alias("digest"), r.counts.alias("n")))
     # one line is no paragraph, and a text of one part is whole
     paragraphs = F.filter("paragraphs", lambda p: p.contains("\n") & (F.size("paragraphs") > 1))
     lines = F.filter("lines", lambda p: (p != "") & (F.size("lines") > 1))
     # no list is empty, but a plain explode would build each a second time to check that
     parts = texts.select("doc_id", F.explode_outer(F.concat(
-        F.array(part(F.col("words"), True)), F.transform(F.concat(paragraphs, lines), lambda p: part(p)))).alias("p"))
-    return (parts.select("doc_id", "p.whole", digest(F.col("p.part")).alias("digest")).join(small_or_shuffled(known), "digest")
-            .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole"), F.count("*").alias("places")))
+        F.array(part(F.col("words"), True)), F.transform(F.concat(paragraphs, lines), lambda p: part(p)), inside)).alias("p"))
+    return (parts.select("doc_id", "p.whole", "p.n", F.coalesce("p.digest", digest(F.col("p.part"))).alias("digest")).join(small_or_shuffled(known), "digest")
+            .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole"), F.sum("n").alias("places")))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,5 +13,18 @@ def test_spellings_and_copyright_lines_do_not_count(spark, scratch):
     assert got == {(1, "MIT", True, 2), (2, "MIT", True, 2), (3, "ISC", True, 1), (9, "MIT", False, 1), (None, "CC-BY-NC-4.0", True, 1)}
 
 
+def test_licences_of_several_paragraphs(spark, scratch):
+    mit = " ".join(KNOWN[13][1].split())
+    for start in ("The above copyright", "THE SOFTWARE IS"):
+        mit = mit.replace(start, "\n\n" + start)
+    header = "\n".join("# " + line for line in mit.replace(", ", ",\n").split("\n"))
+    # made-up documents around a public licence text
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit), (2, "A story.\n\n" + mit + "\n\nThe end."),
+            (3, header + "\n\nimport os\n"), (4, mit + "\n\n" + mit), (5, mit[:-20]), (6, mit)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known_licences(spark), scratch)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "MIT", True, 1), (2, "MIT", False, 1), (3, "MIT", False, 1), (4, "MIT", False, 2), (6, "MIT", True, 1)}
+
+
 def test_no_documents(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string"), known_licences(spark)).count() == 0
