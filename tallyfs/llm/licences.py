@@ -10,6 +10,7 @@ sought inside the whole text, however it is cut into lines and paragraphs.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,8 +92,13 @@ def canonical(words: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts: licence (an SPDX name) and text."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    """The built-in licence texts: licence (an SPDX name) and text.
+
+    Full texts are the files of ``licence_texts``, from the first to the last of their
+    terms. Their conditions may also be listed without numbers."""
+    full = [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
+    plain = [(name, re.sub(r"(?m)^\s*\d\.\s", "", text)) for name, text in full if name.startswith("BSD")]
+    return spark.createDataFrame(KNOWN + full + plain, "licence string, text string")
 
 
 def _long_licences(texts: pa.Array, known: list[tuple[str, str, list[str]]]) -> list:

@@ -26,5 +26,14 @@ def test_licences_of_several_paragraphs(spark, scratch):
         (1, "MIT", True, 1), (2, "MIT", False, 1), (3, "MIT", False, 1), (4, "MIT", False, 2), (6, "MIT", True, 1)}
 
 
+def test_full_texts_of_common_licences(spark, scratch):
+    texts = {r.licence: r.text for r in known_licences(spark).collect() if len(r.text) > 1000}
+    wanted = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    assert wanted <= set(texts)
+    docs = spark.createDataFrame([(name, f"A title\n\n{text}\n\nMore.") for name, text in texts.items()], "doc_id string, text string")
+    found = {(r.doc_id, r.licence) for r in find_licences(docs, known_licences(spark), scratch).collect()}
+    assert {(name, name) for name in wanted} <= found and all(a == b for a, b in found)
+
+
 def test_no_documents(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string"), known_licences(spark)).count() == 0
