@@ -11,6 +11,12 @@ centre, because the text that others were copied from is nearest to all. Pairs a
 confirmed on the full sets. Members that aren't in the centre's component then get
 another centre from among them, which is compared with the whole bucket.
 
+That settles nearly all buckets. Those whose other members still lie in several
+components, such as texts made from one template, are compared in full. Buckets that
+share texts are taken together and cut into cells of a few megabytes, so that every two
+texts meet in one cell. A cell counts all common shingles by matrix products and
+returns links between components only.
+
 Documents with equal sets count as one all along.
 """
 
@@ -29,6 +35,7 @@ from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
 BINS, BANDS, BAND_BINS = 512, 46, 11
+CELL_ROWS, CELL_BYTES, CELL_SHINGLES = 1024, 4 << 20, 4096
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -96,6 +103,69 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return with_computed(both, ["left", "right"], "similar boolean", compare).where("similar").select("a", "b")
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every left with every right set."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+    places = []
+    for sets in (left, right):
+        row, values = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        at = np.minimum(np.searchsorted(shared, values), max(len(shared) - 1, 0))
+        found = shared[at] == values if len(shared) else np.zeros(len(values), bool)
+        order = np.argsort(at[found], kind="stable")
+        places.append((row[found][order], at[found][order]))
+    for first in range(0, len(shared), CELL_SHINGLES):
+        both = []
+        for sets, (row, at) in zip((left, right), places):
+            a, b = np.searchsorted(at, [first, first + CELL_SHINGLES])
+            both.append(np.zeros((len(sets), CELL_SHINGLES), np.float32))
+            both[-1][row[a:b], at[a:b] - first] = 1
+        out += both[0] @ both[1].T
+    return out.astype(np.int64)
+
+
+def _unsettled_links(members: DataFrame, centres: DataFrame, second: DataFrame, roots: DataFrame, texts: DataFrame,
+                     percent: int, folder: str) -> DataFrame | None:
+    """Links between components that the buckets' two centres can't have found; None if no bucket is open."""
+    rest = members.join(second.select("band", F.col("centre.set_id").alias("two")), "band") \
+        .join(centres.select("band", F.col("centre.set_id").alias("one")), "band").where("set_id != one and set_id != two")
+    rest = stored(rest.select("band", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                  .withColumn("root", F.coalesce("root", "set_id")), f"{folder}/rest")
+    open_ = rest.groupBy("band").agg(F.min("root").alias("root"), F.max("root").alias("other"), F.min("set_id").alias("first")) \
+        .where("root != other").select("band", "first")
+    rest = stored(rest.join(open_, "band"), f"{folder}/open")
+    if rest.isEmpty():
+        return None
+    groups = components(rest.select(F.col("set_id").alias("a"), F.col("first").alias("b")), f"{folder}/groups")
+    rows = rest.select("set_id", "root").distinct().join(groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")), "set_id")
+    rows = stored(rows.join(texts, "set_id"), f"{folder}/grouped")
+    blocks = rows.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum(F.octet_length("text")) / CELL_BYTES)).alias("blocks"))
+    dealt = rows.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")) \
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
+            "group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "set_id", "root", "text")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sets, sizes = [], []
+        for column in cell.column("text").chunks:
+            sets += shingle_sets(column)
+        sizes, ids = np.array([len(s) for s in sets]), cell.column("set_id")
+        root = cell.column("root").combine_chunks().dictionary_encode()
+        root = (root.combine_chunks() if isinstance(root, pa.ChunkedArray) else root).indices.to_numpy()
+        left = np.flatnonzero(cell.column("own").to_numpy() == cell.column("x").to_numpy())
+        right = np.flatnonzero(cell.column("own").to_numpy() == cell.column("y").to_numpy())
+        if not len(left) or not len(right):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        common = common_shingles([sets[i] for i in left], [sets[i] for i in right])
+        near = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        row, column = np.nonzero(near & (root[left][:, None] != root[right]))
+        # one link between two components will do
+        row, column = left[row], right[column]
+        _, one = np.unique(root[row].astype(np.int64) * len(sets) + root[column], return_index=True)
+        return pa.table({"a": ids.take(pa.array(row[one])), "b": ids.take(pa.array(column[one]))})
+
+    return stored(dealt.groupBy("group", "x", "y").applyInArrow(compare, "a binary, b binary").distinct(), f"{folder}/last-links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets' Jaccard similarity is ``percent`` or more.
 
@@ -136,7 +206,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     pairs = _pairs(rooted.join(second, "band").where(F.col("root") != F.col("centre.root")), percent)
     more = stored(similar_texts(pairs, chosen, percent), f"{folder}/more-links")
     if not more.isEmpty():
-        roots = components(links.union(more), f"{folder}/all-components")
+        links = links.union(more)
+        roots = components(links, f"{folder}/more-components")
+    last = _unsettled_links(members, centres, second, roots, chosen, percent, folder)
+    if last is not None:
+        roots = components(links.union(last), f"{folder}/all-components")
 
     labels = sets.select("set_id", F.col("first_id").alias("component_id"))
     named = roots.withColumnRenamed("node", "set_id").join(labels, "set_id")

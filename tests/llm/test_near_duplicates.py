@@ -2,6 +2,7 @@ import random
 import re
 
 from tallyfs.llm.components import components
+from tallyfs.llm import near_duplicates as near_duplicates_module
 from tallyfs.llm.near_duplicates import near_duplicates
 
 
@@ -49,6 +50,26 @@ def test_same_groups_as_comparing_all_pairs(spark):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, reference(rows)))
 
 
+def test_pairs_made_from_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "CELL_ROWS", 30)
+    rng, texts = random.Random(5), []
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template = [word() for _ in range(2000)]
+
+    def changed(text, edits):
+        text = list(text)
+        for i in rng.sample(range(0, 2000, 5), edits):
+            text[i] = word()
+        return text
+
+    for _ in range(50):  # made-up pairs at 86 %; different pairs are at 83 %
+        base = changed(template, 4)
+        texts += [" ".join(changed(base, 15)), " ".join(changed(base, 15))]
+    rows = list(enumerate(texts))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert sorted(map(tuple, got.collect())) == sorted(reference(rows))
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
