@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyfs.llm.batches import with_computed
 from tallyfs.llm.components import components
-from tallyfs.llm.tables import stored
+from tallyfs.llm.tables import small_or_shuffled, stored
 from tallyfs.llm.words import SPACED, find_words, mix, shingles
 from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
@@ -170,8 +170,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     """Group documents whose shingle sets' Jaccard similarity is ``percent`` or more.
 
     Returns, for each row, doc_id, n_shingles (the set's size), component_id (the
-    smallest doc_id that can be reached over links, its own included) and kept
-    (whether that is its own). Texts of fewer than five words are one shingle.
+    smallest doc_id that can be reached over links, its own included), kept
+    (whether that is its own), group (the same for all rows that can be reached) and row_key (a hash of doc_id and text). Texts of fewer than five words are one shingle.
     Null texts and texts without words have no shingles and no links. A null
     doc_id is never the smallest; rows that share a doc_id are kept or not together.
     """
@@ -215,13 +215,34 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     labels = sets.select("set_id", F.col("first_id").alias("component_id"))
     named = roots.withColumnRenamed("node", "set_id").join(labels, "set_id")
     named = named.join(named.groupBy("root").agg(F.min("component_id").alias("least_id")), "root")
-    labels = labels.join(named.select("set_id", "least_id"), "set_id", "left") \
-        .select("set_id", F.coalesce("least_id", "component_id").alias("component_id"))
-    rows = sketches.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
-    return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
+    labels = labels.join(named.select("set_id", "root", "least_id"), "set_id", "left") \
+        .select("set_id", F.coalesce("root", "set_id").alias("group"), F.coalesce("least_id", "component_id").alias("component_id"))
+    rows = sketches.select("doc_id", "n_shingles", "set_id", "row_key").join(labels, "set_id", "left")
+    return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group", "row_key") \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with one row of each near-duplicate group.
+
+    That with the smallest doc_id stays; a null is the largest. Rows without words all stay.
+    """
+    folder = scratch_path(docs.sparkSession, "distinct")
+    rows = stored(near_duplicates(docs, percent).where(F.col("group").isNotNull()).select("group", "doc_id", "row_key"), f"{folder}/rows")
+    least = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("least")) \
+        .select("group", "least.row_key")
+    dropped = stored(rows.join(least, ["group", "row_key"], "left_anti").select("row_key").distinct(), f"{folder}/dropped")
+    repeated = stored(rows.groupBy("row_key").count().where("count > 1").select("row_key"), f"{folder}/repeated")
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    dropped = small_or_shuffled(dropped)
+    docs = docs.join(dropped, key == dropped["row_key"], "left_anti")
+    if repeated.isEmpty():
+        return docs
+    repeated = small_or_shuffled(repeated)
+    same = key == repeated["row_key"]
+    return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def _centres(members: DataFrame, *more: str) -> DataFrame:
     """The member of each bucket that shares most buckets."""
     return members.groupBy("band").agg(F.max(F.struct("weight", "set_id", "size", *more)).alias("centre"))
