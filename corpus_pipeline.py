@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfs.llm import byte_bpe, leaks, near_duplicates, passages, quality
-from tallyfs.llm.tables import small_or_shuffled, stored
+from tallyfs.llm.tables import stored
 from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
@@ -19,14 +19,13 @@ from tallyfs.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality network scores below 0.5; none if no document has a label."""
     network = quality.fit_quality(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    scored = quality.score_quality(docs, network, score="quality_score")
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # longer than all names, so none of them
+    return quality.score_quality(docs, network, score=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    return _without(docs, groups.where("not kept"), "near-duplicates")
+    """Keep one document of each near-duplicate group, that with the smallest id."""
+    return near_duplicates.without_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,14 +35,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = leaks.find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return _without(docs, found.where("n_hit > 0"), "leaks")
+    return leaks.without_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document's whole text, and their number."""
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "text"), byte_bpe.load_ranks())
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Token ids of each document's whole text, their number, and a digest of what they decode to."""
+    ranks = byte_bpe.load_ranks()
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
@@ -55,14 +54,8 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    ids = stored(dropped.select("doc_id").distinct(), scratch_path(docs.sparkSession, name))
-    return docs.join(small_or_shuffled(ids), "doc_id", "left_anti").select(*docs.columns)
-
-
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; returns doc_id, ids and n_tokens."""
+    """Apply all stages to the table ``documents``; returns doc_id, ids, n_tokens and text_sha256."""
     folder = scratch_path(spark, "corpus")
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
