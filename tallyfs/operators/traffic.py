@@ -185,3 +185,48 @@ def heavy_hitter_keys(flows: DataFrame, share: float = 0.01) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("records_estimate")).checkpoint())
     n = per_key.agg(F.sum("records_estimate")).first()[0] or 0
     return per_key.filter(F.col("records_estimate") >= F.lit(share * n))
+
+
+def traffic_sessions(flows: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Usage sessions of each key: records that follow each other within the pause.
+
+    Time is cut into slots as long as the pause. All of a key's records in one slot
+    belong to one session, so slots are ordinary aggregates, combined map-side, and a
+    hot key costs a row per slot. Only these rows are then put in order per key.
+    """
+    pause = F.lit(pause_seconds * 1_000_000).cast("long")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    totals = ("records", "up_payload", "down_payload")
+    slots = valid_timed_flows(flows).groupBy("key", (micros - F.pmod(micros, pause)).alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("records"),
+        F.sum("up_payload").alias("up_payload"), F.sum("down_payload").alias("down_payload"))
+    by_time = Window.partitionBy("key").orderBy("slot")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("last").over(by_time), F.col("first"))
+    return (slots.withColumn("starts", F.coalesce((silence > pause).cast("int"), F.lit(1)))
+            .withColumn("session", F.sum("starts").over(by_time))
+            .groupBy("key", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), *[F.sum(c).alias(c) for c in totals])
+            .select("key", "session_start", "session_end", *totals))
+
+
+def daily_total_restatements(flows: DataFrame) -> DataFrame:
+    """Keys and days whose totals changed after the midnight that closed the day.
+
+    A record's versions are put in order of arrival. A version is current until the next
+    one arrives, so it counts for the closing figures if that happens after its day was
+    closed, and for the final figures if it is the last. Repeated rows count once, because the
+    last of them replaces the others at once.
+    """
+    rest = [c for c in FLOW_COLUMNS if c not in ("record_id", "received_at")]
+    arrival = Window.partitionBy("record_id").orderBy("received_at", *rest)
+    closed = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
+    versions = (flows.withColumn("replaced_at", F.lead("received_at").over(arrival))
+                .filter(is_valid_kpi() & F.col("ts").isNotNull())
+                .select("key", capture_day().alias("day"), "received_at", "replaced_at",
+                        (F.col("up_payload") + F.col("down_payload")).alias("payload"))
+                .withColumn("final", F.col("replaced_at").isNull())
+                .withColumn("closing", (F.col("received_at") < closed) & (F.col("final") | (F.col("replaced_at") >= closed))))
+    count = lambda which: F.count_if(F.col(which)).alias(f"{which}_records")
+    payload = lambda which: F.sum(F.when(F.col(which), F.col("payload")).otherwise(0)).alias(f"{which}_payload")
+    return (versions.groupBy("key", "day").agg(count("closing"), count("final"), payload("closing"), payload("final"))
+            .filter("closing_records != final_records OR closing_payload != final_payload"))

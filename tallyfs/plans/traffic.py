@@ -311,3 +311,41 @@ SELECT key, records_estimate FROM k WHERE records_estimate >= 0.01 * (SELECT cou
 def heavy_hitter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys carrying at least one percent of all valid flow records."""
     return ops.heavy_hitter_keys(flows(spark, tables_dir), 0.01)
+
+
+# ------------------------------------------------- sessions and restatements
+
+TRAFFIC_SESSIONS_SQL = f"""
+WITH f AS (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY ts) AS before
+           FROM flow_records WHERE {VALID_SQL} AND ts IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY key ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM f)
+SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS records,
+       sum(up_payload)::BIGINT AS up_payload, sum(down_payload)::BIGINT AS down_payload
+FROM n GROUP BY key, session
+"""
+
+DAILY_TOTAL_RESTATEMENTS_SQL = f"""
+WITH days AS (SELECT DISTINCT record_id, CAST(ts AS DATE) AS day FROM flow_records WHERE ts IS NOT NULL),
+current AS (SELECT d.day AS asked, w.closing, f.*, row_number() OVER (PARTITION BY d.record_id, d.day, w.closing ORDER BY
+             received_at DESC, ts DESC NULLS LAST, key DESC NULLS LAST, up_pack_num DESC NULLS LAST,
+             down_pack_num DESC NULLS LAST, up_payload DESC NULLS LAST, down_payload DESC NULLS LAST) AS place
+         FROM days d JOIN flow_records f USING (record_id) CROSS JOIN (VALUES (true), (false)) w(closing)
+         WHERE NOT w.closing OR f.received_at < d.day + INTERVAL 1 DAY),
+t AS (SELECT key, asked AS day, count_if(closing) AS closing_records, count_if(NOT closing) AS final_records,
+             coalesce(sum(up_payload + down_payload) FILTER (closing), 0)::BIGINT AS closing_payload,
+             coalesce(sum(up_payload + down_payload) FILTER (NOT closing), 0)::BIGINT AS final_payload
+      FROM current WHERE place = 1 AND CAST(ts AS DATE) = asked AND {VALID_SQL} GROUP BY 1, 2)
+SELECT key, day, closing_records::BIGINT AS closing_records, final_records::BIGINT AS final_records, closing_payload, final_payload
+FROM t WHERE closing_records <> final_records OR closing_payload <> final_payload
+"""
+
+
+def traffic_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int = 1800) -> DataFrame:
+    """Usage sessions per key, separated by more than half an hour of silence."""
+    return ops.traffic_sessions(flows(spark, tables_dir), pause_seconds)
+
+
+def daily_total_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per key and day that late or corrected records changed after the day closed."""
+    return ops.daily_total_restatements(flows(spark, tables_dir))

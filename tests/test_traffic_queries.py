@@ -22,6 +22,8 @@ CASES = [
     (P.late_flow_records, P.LATE_FLOW_RECORDS_SQL),
     (P.daily_active_keys, P.DAILY_ACTIVE_KEYS_SQL),
     (P.heavy_hitter_keys, P.HEAVY_HITTER_KEYS_SQL),
+    (P.traffic_sessions, P.TRAFFIC_SESSIONS_SQL),
+    (P.daily_total_restatements, P.DAILY_TOTAL_RESTATEMENTS_SQL),
 ]
 
 
@@ -67,3 +69,34 @@ def test_lateness_is_strict_and_rounds_down(spark):
     got = {r.record_id: r.lag_seconds for r in late_flow_records(df).collect()}
     assert got == {2: 3600, 3: 7259}
     assert {r.record_id for r in late_flow_records(df, 7200).collect()} == {3}
+
+
+def flow_rows(spark, rows):
+    """Flow records from (record_id, arrival, capture, key, payload); times are minutes after a midnight."""
+    import datetime as dt
+
+    from tallyfs.schemas import FLOW_RECORDS
+    time = lambda m: None if m is None else dt.datetime(2026, 11, 1) + dt.timedelta(minutes=m)
+    return spark.createDataFrame([(i, time(a), time(t), k, 1, 1, p, 0) for i, a, t, k, p in rows], FLOW_RECORDS)
+
+
+def test_sessions_end_after_more_than_the_pause(spark):
+    from tallyfs.operators.traffic import traffic_sessions
+    minutes = [0, 30, 59.5, 89.5, 119.5 + 1 / 60, 1439, 1460, 2000]  # half an hour exactly goes on; a second more doesn't
+    df = flow_rows(spark, [(i, 9000, m, "a", 1) for i, m in enumerate(minutes)] + [(20, 0, 7, "", 5), (21, 0, 7, "", 5), (22, 0, None, "a", 1)])
+    got = sorted((r.key, r.records, r.up_payload, (r.session_end - r.session_start).total_seconds()) for r in traffic_sessions(df).collect())
+    assert got == [("", 2, 10, 0), ("a", 1, 1, 0), ("a", 1, 1, 0), ("a", 2, 2, 21 * 60), ("a", 4, 4, 89.5 * 60)]
+
+
+def test_restatements_follow_the_versions_of_a_record(spark):
+    from tallyfs.operators.traffic import daily_total_restatements
+    rows = [(1, 10, 5, "same", 7), (1, 10, 5, "same", 7),                     # repeated: no change
+            (2, 10, 5, "late", 7), (3, 1440, 5, "late", 1),                   # arrives when the day is closed
+            (4, 10, 5, "fixed", 7), (4, 20, 5, "fixed", 8), (4, 1500, 5, "fixed", 9),
+            (5, 10, 5, "old", 7), (5, 1441, 5, "new", 7),                     # the correction changes the key
+            (6, 10, 5, "gone", 7), (6, 1441, 5, None, 7),
+            (7, 10, 5, "day", 3), (7, 20, 1445, "day", 3)]                    # moved to the next day in time
+    got = {(r.key, r.day.day): (r.closing_records, r.final_records, r.closing_payload, r.final_payload)
+           for r in daily_total_restatements(flow_rows(spark, rows)).collect()}
+    assert got == {("late", 1): (1, 2, 7, 8), ("fixed", 1): (1, 1, 8, 9), ("old", 1): (1, 0, 7, 0), ("new", 1): (0, 1, 0, 7),
+                   ("gone", 1): (1, 0, 7, 0)}
