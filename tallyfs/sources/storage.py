@@ -381,3 +381,82 @@ def copy_file(src: str, dst: str, tmp_dir: str) -> int:
         return w.commit(overwrite=True)
     finally:
         os.close(fi)
+
+
+def resolve(uri: str) -> tuple | None:
+    """What a path finally leads to, through any links: (path, is_dir, length).
+    None if nothing is there or the links lead in a circle."""
+    if is_local_uri(uri):
+        try:
+            path = os.path.realpath(to_local(uri), strict=True)
+            size = os.stat(path).st_size
+        except (OSError, ValueError):
+            return None
+        return path, os.path.isdir(path), 0 if os.path.isdir(path) else size
+    import pyarrow.fs as pafs
+    fs, path = remote_fs(uri)
+    info = fs.get_file_info(path)
+    if info.type == pafs.FileType.NotFound:
+        return None
+    is_folder = info.type == pafs.FileType.Directory
+    return uri.rstrip("/"), is_folder, 0 if is_folder else info.size
+
+
+def open_seekable(uri: str):
+    """A file opened for reading at any position."""
+    if is_local_uri(uri):
+        return open(to_local(uri), "rb")
+    fs, path = remote_fs(uri)
+    return fs.open_input_file(path)
+
+
+def write_file(uri: str, chunks) -> int:
+    """Write ``chunks`` straight to ``uri``, for files of a folder that nobody reads yet."""
+    size = 0
+    if is_local_uri(uri):
+        os.makedirs(os.path.dirname(to_local(uri)), exist_ok=True)
+        out = open(to_local(uri), "wb")
+    else:
+        fs, path = remote_fs(uri)
+        fs.create_dir(posixpath.dirname(path), recursive=True)
+        out = fs.open_output_stream(path, compression=None)
+    with out:
+        for chunk in chunks:
+            out.write(chunk)
+            size += len(chunk)
+    return size
+
+
+def publish_folder(folder: str, target: str) -> bool:
+    """Move a finished folder to ``target``; False if something is there already."""
+    if exists(target):
+        return False
+    if is_local_uri(target):
+        os.makedirs(os.path.dirname(to_local(target)), exist_ok=True)
+        try:
+            os.rename(to_local(folder), to_local(target))
+        except (FileExistsError, NotADirectoryError):
+            return False
+        except OSError as e:
+            import errno
+            if e.errno != errno.ENOTEMPTY:
+                raise
+            return False
+        return True
+    fs, path = remote_fs(target)
+    fs.create_dir(posixpath.dirname(path), recursive=True)
+    fs.move(remote_fs(folder)[1], path)
+    return True
+
+
+def tree_sizes(uri: str) -> dict:
+    """Length of every file below a folder, by relative path."""
+    out, left = {}, [(uri, "")]
+    while left:
+        folder, at = left.pop()
+        for path, name, is_folder, _, length in list_dir(folder):
+            if is_folder:
+                left.append((path, f"{at}{name}/"))
+            else:
+                out[at + name] = length
+    return out
