@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,14 @@ def value_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
         at = to
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that workers that wait for their next task don't hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def with_computed(df: DataFrame, columns: str | list[str], schema: str,
                   make: Callable[..., list]) -> DataFrame:
     """``df`` with the columns of ``schema`` computed from its ``columns``.
@@ -55,6 +64,7 @@ def with_computed(df: DataFrame, columns: str | list[str], schema: str,
                 out += make(*[batch.column(c).slice(a, b - a) for c in columns])
                 yield pa.RecordBatch.from_arrays(
                     [c if c.type == f.type else c.cast(f.type) for c, f in zip(out, arrow)], schema=arrow)
+        release_memory()
 
     source = df.select(*[f"`{c}`" for c in dict.fromkeys([*keep, *columns])])
     return source.mapInArrow(run, StructType(kept + new))
