@@ -79,12 +79,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id:
     """The benchmark items that each document repeats.
 
     Returns, for each row of ``docs``, doc_id, n_words, n_hit (words inside any
-    occurrence of an item's window), items (the ids, as sorted strings, of items
-    with occurring windows) and text_key (a hash of the text). Words are runs of ASCII letters and digits and of
+    occurrence of an item's window) and items (the ids, as sorted strings, of items
+    with occurring windows). Words are runs of ASCII letters and digits and of
     characters beyond ASCII; A-Z equal a-z. Null texts have no words, and items
     without words or ids are never found. Rows of an item with several texts count
     as one item.
     """
+    return _found(docs, items, window, doc_id, text, item_id, item_text).drop("text_key")
+
+
+def _found(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
+           item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of find_leaks with text_key, a hash of the text."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "leaks")
     windows = stored(with_computed(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item_text")),
@@ -125,7 +131,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` (with a column text) without the rows that repeat a window of an item."""
-    found = find_leaks(docs.select(F.lit(None).cast("long").alias("doc_id"), "text"), items).where("n_hit > 0")
+    found = _found(docs.select(F.lit(None).cast("long").alias("doc_id"), "text"), items).where("n_hit > 0")
     keys = small_or_shuffled(stored(found.select("text_key").distinct(), scratch_path(docs.sparkSession, "leaked")))
     return docs.join(keys, F.xxhash64(docs["text"]) == keys["text_key"], "left_anti")
 

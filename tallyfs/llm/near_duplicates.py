@@ -170,11 +170,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     """Group documents whose shingle sets' Jaccard similarity is ``percent`` or more.
 
     Returns, for each row, doc_id, n_shingles (the set's size), component_id (the
-    smallest doc_id that can be reached over links, its own included), kept
-    (whether that is its own), group (the same for all rows that can be reached) and row_key (a hash of doc_id and text). Texts of fewer than five words are one shingle.
+    smallest doc_id that can be reached over links, its own included) and kept
+    (whether that is its own). Texts of fewer than five words are one shingle.
     Null texts and texts without words have no shingles and no links. A null
     doc_id is never the smallest; rows that share a doc_id are kept or not together.
     """
+    return _grouped_rows(docs, percent, doc_id, text).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped_rows(docs: DataFrame, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of near_duplicates with group, the same for all rows that can be reached,
+    and row_key, a hash of doc_id and text."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "near-duplicates")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -228,7 +234,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     That with the smallest doc_id stays; a null is the largest. Rows without words all stay.
     """
     folder = scratch_path(docs.sparkSession, "distinct")
-    rows = stored(near_duplicates(docs, percent).where(F.col("group").isNotNull()).select("group", "doc_id", "row_key"), f"{folder}/rows")
+    rows = stored(_grouped_rows(docs, percent).where(F.col("group").isNotNull()).select("group", "doc_id", "row_key"), f"{folder}/rows")
     least = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("least")) \
         .select("group", "least.row_key")
     dropped = stored(rows.join(least, ["group", "row_key"], "left_anti").select("row_key").distinct(), f"{folder}/dropped")
