@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text turned into arrays at once; temporaries take about 20 times it.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Words are hashed in stretches that fit a processor cache. Longer words are
 # hashed one by one.
 STRETCH = 1 << 17
