@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from tallyfs.plans import archives, blobs, copies, models, packed, storage, traffic, upserts
+from tallyfs.plans import archives, blobs, copies, daily_usage, models, packed, storage, traffic, upserts
 
-MODULES = (traffic, packed, storage, copies, blobs, archives, upserts, models)
-# readers of a single input table, not jobs
-TABLE_READERS = {"flows", "entries", "roots", "requests", "blobs", "archives"}
+MODULES = (traffic, packed, storage, copies, blobs, archives, daily_usage, upserts, models)
+# readers of input tables, not jobs
+TABLE_READERS = {"flows", "entries", "roots", "requests", "blobs", "archives", "archived_lines"}
 
 
 def jobs() -> dict:
