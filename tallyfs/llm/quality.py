@@ -119,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """A network fitted in one task on at most ``rows`` labelled documents (1: good).
     Without any it scores every text 0.5."""
     ship_package(docs.sparkSession)
-    sample = labelled_sample(docs, labels, label, rows).orderBy("doc_id", "text").coalesce(1)
+    sample = labelled_sample(docs, labels, label, rows)
     network = ByteNetwork()
     network.fit(pa.array([], pa.large_string()), np.zeros(0, np.float32))
     for row in sample.select("text", "label").mapInPandas(_fit, "weights binary").collect():

@@ -1,6 +1,6 @@
 """Toxicity scores by logistic regression over hashed words.
 
-A document's features are its words, their stems of four to seven bytes, pairs of
+A document's features are its words, their stems of five and seven bytes, pairs of
 neighbouring words and pairs with one word between them, hashed to a fixed number of
 weights. FTRL-proximal fits them one document at a time: each weight has a learning
 rate of its own, and an L1 penalty keeps most at zero, so the model is small enough to
@@ -23,7 +23,7 @@ from tallyfs.sources.tables import table_path
 
 BITS = 20
 SAMPLE_ROWS = 16_000
-STEMS = (4, 5, 6, 7)
+STEMS = (5, 7)
 
 
 def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ftrl(documents: list[np.ndarray], labels: np.ndarray, passes: int = 5, rate: float = 0.5,
-             smoothing: float = 1.0, l1: float = 3.0, l2: float = 1.0) -> tuple[np.ndarray, float]:
+             smoothing: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> tuple[np.ndarray, float]:
     """Weights and intercept for documents given as arrays of distinct features."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
     bias, order = 0.0, np.random.default_rng(1)
@@ -80,7 +80,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     documents, at most 2^20; feature -1 is the intercept. Without labelled
     documents all scores are 0.5."""
     ship_package(docs.sparkSession)
-    sample = labelled_sample(docs, labels, label, rows).orderBy("doc_id", "text").coalesce(1)
+    sample = labelled_sample(docs, labels, label, rows)
     return sample.mapInPandas(_fit, "feature int, weight double").toPandas()
 
 

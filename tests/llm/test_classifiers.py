@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyfs.llm import quality, toxicity
+from tallyfs.llm.labelled import LONGEST, labelled_sample
 
 # made-up texts: a few invented rude words mark the toxic ones, symbols the bad ones
 RUDE = ["grumblefoot", "snotwort", "grumblehead"]
@@ -47,6 +48,18 @@ def test_quality_on_texts_not_seen(spark):
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in got if r.text]) > 0.97
 
 
+def test_long_texts_are_learnt_from_by_stretches_of_all_parts(spark):
+    long = "".join(f"{i:07d} " for i in range(100_000))
+    docs = spark.createDataFrame([(3, long), (2, "short é"), (1, None), (4, "x" * LONGEST)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", 10)
+    got = {r.doc_id: r.text for r in sample.collect()}
+    assert sample.rdd.getNumPartitions() == 1 and list(got) == [2, 3, 4]
+    assert got[2] == "short é" and got[4] == "x" * LONGEST
+    assert len(got[3]) < LONGEST + 100 and got[3].startswith(long[:4000]) and got[3].endswith(long[-4000:])
+    assert len({w[:4] for w in got[3].split() if len(w) == 7}) >= 16
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
