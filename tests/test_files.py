@@ -264,6 +264,26 @@ def test_copy_refuses_writes_onto_sources(spark, tree, scratch):
         assert f.read() == b"A\n"
 
 
+def test_a_stop_inside_a_batch_copies_no_finished_file_again(spark, tree, scratch):
+    from tallyfs.sources.transfer import copy_files
+    out, work = os.path.join(scratch, "out"), os.path.join(scratch, "work")
+    plan = spark.createDataFrame([(1, tree, out, "create", True)],
+                                 "request_id long, src string, target string, action string, src_is_dir boolean")
+    first = copy_files(plan, work, batches=1).collect()
+    # as after a stop: the batch has no complete report, one target is missing and one has other content
+    os.remove(os.path.join(work, "results", "batch=0", "_SUCCESS"))
+    os.remove(os.path.join(out, "b.txt"))
+    with open(os.path.join(out, "a.txt"), "wb") as f:
+        f.write(b"B\n")
+    inode = lambda name: os.stat(os.path.join(out, name)).st_ino
+    finished = {name: inode(name) for name in TREE if name not in ("a.txt", "b.txt")}
+    assert copy_files(plan, work, batches=1).collect() == first and first[0].status == "copied"
+    for name, content in TREE.items():
+        with open(os.path.join(out, name), "rb") as f:
+            assert f.read() == content
+    assert {name: inode(name) for name in finished} == finished
+
+
 def test_raw_records_in_files_with_hidden_names(spark, scratch):
     from tallyfs.sources.packed import read_raw_records
     for name in ("a.bin", "_b.bin", ".c.bin"):
