@@ -1,10 +1,14 @@
 """Benchmark text in documents, found by winnowing.
 
 A window is ten consecutive words of a benchmark item, or a whole shorter item. Both
-sides are reduced to fingerprints: of all k-word hashes in each span as long as the
-shortest window, the smallest. So a window that occurs in a document always shares a
-fingerprint with it. Fingerprints are joined first; around those that meet, the
-document's windows are hashed whole and joined with the items' windows.
+sides are reduced to fingerprints: of all five-word hashes in each span of ten words, the
+smallest. So a window that occurs in a document always shares a fingerprint with it.
+Fingerprints are joined first; around those that meet, the document's windows are
+hashed whole and joined with the items' windows.
+
+Items shorter than a window are kept apart, so that they don't make the fingerprints
+of all others shorter. A table of bits, of the same size for any benchmark, tells which
+runs of a document's words may be such an item; these go straight into the last join.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
 WINDOW = 10
+# Bits that mark the hashes of short items, in groups of the size that Spark's bitmaps have.
+GROUP_BITS = 1 << 15
+SHORT_BITS = GROUP_BITS * 32
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
@@ -53,25 +60,44 @@ def _fingerprints(span: int, gram: int, column: pa.Array) -> list:
             _lists((at - words.first[text[at]]).astype(np.int32), text[at], len(words))]
 
 
-def _windows_around(span: int, gram: int, lengths: list[int], texts: pa.Array, hits: pa.Array) -> list:
+def _short_items(windows: DataFrame, window: int) -> dict[int, bytes]:
+    """For each length below ``window``, the bits of the items that have it."""
+    bit = F.pmod(F.col("hashes")[0], F.lit(SHORT_BITS))
+    groups = (windows.where(F.col("size") < window).groupBy("size", F.floor(bit / GROUP_BITS).alias("part"))
+              .agg(F.bitmap_construct_agg(bit % GROUP_BITS).alias("bits")).collect())
+    bits = {r["size"]: bytearray(SHORT_BITS // 8) for r in groups}
+    for r in groups:
+        bits[r["size"]][r["part"] * GROUP_BITS // 8:(r["part"] + 1) * GROUP_BITS // 8] = r["bits"]
+    return {n: bytes(b) for n, b in bits.items()}
+
+
+def _possible_windows(window: int, gram: int, short: dict[int, bytes], texts: pa.Array, hits: pa.Array) -> list:
     """Word counts, and hashes and starts of the windows that may begin at most
-    ``span - gram`` words before a fingerprint that was found."""
+    ``window - gram`` words before a fingerprint that was found, and of the runs of
+    words that the bits of ``short`` let pass."""
     words = find_words(texts, ALNUM)
     hits = hits.fill_null([])
     row = np.repeat(np.arange(len(words)), hits.value_lengths().to_numpy(zero_copy_only=False))
     at = hits.flatten().to_numpy() + words.first[row]
-    starts = np.unique((at[:, None] - np.arange(span - gram + 1)).ravel())
-    row = np.searchsorted(words.first, starts, "right") - 1
-    found, at, rows = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
-    for n in lengths:
-        fits = (starts >= 0) & (starts + n <= words.first[np.minimum(row + 1, len(words))])
-        found.append(gram_hashes(words.hashes, n, starts[fits]))
-        at.append(starts[fits] - words.first[row[fits]])
-        rows.append(row[fits])
+    near = np.unique((at[:, None] - np.arange(window - gram + 1)).ravel())
+    found, starts, rows = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
+    for n in (window, *short):
+        at = near if n == window else np.arange(len(words.hashes))
+        row = np.searchsorted(words.first, at, "right") - 1
+        fits = (at >= 0) & (at + n <= words.first[np.minimum(row + 1, len(words))])
+        at, row = at[fits], row[fits]
+        hashes = gram_hashes(words.hashes, n, at)
+        if n != window:
+            bits = np.unpackbits(np.frombuffer(short[n], np.uint8), bitorder="little")
+            passed = bits[hashes.view(np.int64) % SHORT_BITS] > 0
+            at, row, hashes = at[passed], row[passed], hashes[passed]
+        found.append(hashes)
+        starts.append(at - words.first[row])
+        rows.append(row)
     rows = np.concatenate(rows)
     order = np.argsort(rows, kind="stable")
     return [pa.array(np.diff(words.first)), _lists(np.concatenate(found)[order].view(np.int64), rows[order], len(words)),
-            _lists(np.concatenate(at)[order].astype(np.int32), rows[order], len(words))]
+            _lists(np.concatenate(starts)[order].astype(np.int32), rows[order], len(words))]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id",
@@ -96,26 +122,23 @@ def _found(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str
     windows = stored(with_computed(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item_text")),
                                    "item_text", "size int, hashes array<long>", lambda c: _item_windows(window, c))
                      .where("size > 0 and item_id is not null"), f"{folder}/items")
-    lengths = sorted(r[0] for r in windows.select("size").distinct().collect())  # at most ``window`` numbers
-    span = lengths[0] if lengths else window
-    gram = (span + 1) // 2
+    short, gram = _short_items(windows, window), (window + 1) // 2
     known = stored(windows.select("size", F.explode("hashes").alias("hash"), F.col("item_id").cast("string").alias("item"))
                    .groupBy("hash", "size").agg(F.collect_set("item").alias("items")), f"{folder}/windows")
-    # an item's fingerprints for spans of the shortest window's length are those of all its windows
-    prints = stored(with_computed(windows.select("item_text"), "item_text", "prints array<long>, at array<int>",
-                                  lambda c: _fingerprints(span, gram, c))
+    prints = stored(with_computed(windows.where(F.col("size") == window).select("item_text"), "item_text", "prints array<long>, at array<int>",
+                                  lambda c: _fingerprints(window, gram, c))
                     .select(F.explode("prints").alias("print")).distinct(), f"{folder}/prints")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
     met = (with_computed(texts.select("text_key", "text"), "text", "prints array<long>, at array<int>",
-                         lambda c: _fingerprints(span, gram, c))
+                         lambda c: _fingerprints(window, gram, c))
            .select("text_key", F.explode(F.arrays_zip("prints", "at")).alias("p"))
            .select("text_key", F.col("p.prints").alias("print"), F.col("p.at").alias("at"))
            .join(small_or_shuffled(prints), "print", "left_semi"))
     hits = stored(met.groupBy("text_key").agg(F.collect_set("at").alias("hits")), f"{folder}/hits")
     rows = stored(with_computed(texts.join(small_or_shuffled(hits), "text_key", "left"), ["text", "hits"],
                                 "n_words long, hashes array<long>, starts array<int>",
-                                lambda t, h: _windows_around(span, gram, lengths, t, h))
+                                lambda t, h: _possible_windows(window, gram, short, t, h))
                   .drop("text", "hits"), f"{folder}/documents")
 
     found = (rows.select("text_key", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))

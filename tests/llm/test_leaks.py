@@ -1,6 +1,7 @@
 import random
 import re
 
+from tallyfs.llm import leaks
 from tallyfs.llm.leaks import find_leaks
 
 
@@ -47,6 +48,19 @@ def test_same_hits_as_comparing_every_position(spark):
     check(spark, docs, [(1, "ab")])
 
 
+def test_short_items_leave_the_search_for_others_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leaks, "scratch_path", lambda spark, name: f"{tmp_path}/{len(list(tmp_path.iterdir()))}")
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefg", k=3)) for _ in range(n))
+    items = [(i, text(30)) for i in range(5)]
+    docs = spark.createDataFrame([(i, text(200) + items[i % 5][1]) for i in range(20)], "doc_id long, text string")
+    for more in ([], [(9, "zzz")]):
+        find_leaks(docs, spark.createDataFrame(items + more, "item_id long, text string")).count()
+    stored = lambda run, name: sorted(map(str, spark.read.parquet(f"{tmp_path}/{run}/{name}").collect()))
+    for name in ("prints", "hits", "documents"):
+        assert stored(0, name) == stored(1, name) != []
+
+
 def test_empty_tables(spark):
     docs, items = [(1, "a b c")], [(1, "b")]
     check(spark, docs, [])
