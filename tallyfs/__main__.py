@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tallyfs.plans import archives, blobs, copies, daily_usage, models, packed, storage, traffic, upserts
+from tallyfs.plans import archives, blobs, copies, daily_usage, lookup, models, packed, storage, traffic, upserts
 
-MODULES = (traffic, packed, storage, copies, blobs, archives, daily_usage, upserts, models)
+MODULES = (traffic, packed, storage, copies, blobs, archives, daily_usage, lookup, upserts, models)
 # readers of input tables, not jobs
 TABLE_READERS = {"flows", "entries", "roots", "requests", "blobs", "archives", "archived_lines"}
 

@@ -230,3 +230,28 @@ def daily_total_restatements(flows: DataFrame) -> DataFrame:
     payload = lambda which: F.sum(F.when(F.col(which), F.col("payload")).otherwise(0)).alias(f"{which}_payload")
     return (versions.groupBy("key", "day").agg(count("closing"), count("final"), payload("closing"), payload("final"))
             .filter("closing_records != final_records OR closing_payload != final_payload"))
+
+
+def allowance_crossings(flows: DataFrame, allowance: int = 1_000_000) -> DataFrame:
+    """The first moment at which each key's usage reaches ``allowance`` bytes.
+
+    Usage is the running sum of up and down payload over the current version of every
+    record. A corrected counter may be negative, so usage can fall again. Running sums
+    are taken within each minute and then over the minutes, so that no task orders all
+    records of a hot key. Records of the same moment count together.
+    """
+    minute = F.unix_date(capture_day()) * 1440 + F.hour("ts") * 60 + F.minute("ts")
+    within = Window.partitionBy("key", "minute").orderBy("ts")
+    running = (valid_timed_flows(flow_record_dedup(flows))
+               .select("key", "ts", minute.alias("minute"), (F.col("up_payload") + F.col("down_payload")).alias("bytes"))
+               .withColumn("used", F.sum("bytes").over(within)))
+    earlier = Window.partitionBy("key").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    crossed = (running.groupBy("key", "minute").agg(F.sum("bytes").alias("bytes"), F.max("used").alias("peak"))
+               .withColumn("before", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)))
+               .groupBy("key").agg(F.sum("bytes").alias("total_bytes"), F.min(
+                   F.when(F.col("before") + F.col("peak") >= allowance, F.struct("minute", "before"))).alias("first"))
+               .where("first is not null").select("key", "total_bytes", "first.minute", "first.before"))
+    used = F.col("before") + F.col("used")
+    return (running.join(crossed, ["key", "minute"]).where(used >= allowance)
+            .groupBy("key", "total_bytes").agg(F.min(F.struct("ts", used.alias("used"))).alias("at"))
+            .select("key", F.col("at.ts").alias("crossed_at"), F.col("at.used").alias("used_bytes"), "total_bytes"))

@@ -340,6 +340,17 @@ SELECT key, day, closing_records::BIGINT AS closing_records, final_records::BIGI
 FROM t WHERE closing_records <> final_records OR closing_payload <> final_payload
 """
 
+ALLOWANCE_CROSSINGS_SQL = f"""
+WITH current AS (SELECT * FROM flow_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY
+             received_at DESC, ts DESC NULLS LAST, key DESC NULLS LAST, up_pack_num DESC NULLS LAST,
+             down_pack_num DESC NULLS LAST, up_payload DESC NULLS LAST, down_payload DESC NULLS LAST) = 1),
+u AS (SELECT key, ts, sum(up_payload + down_payload) OVER (PARTITION BY key ORDER BY ts) AS used,
+             sum(up_payload + down_payload) OVER (PARTITION BY key) AS total
+      FROM current WHERE {VALID_SQL} AND ts IS NOT NULL)
+SELECT key, min(ts) AS crossed_at, arg_min(used, ts)::BIGINT AS used_bytes, any_value(total)::BIGINT AS total_bytes
+FROM u WHERE used >= 1000000 GROUP BY key
+"""
+
 
 def traffic_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int = 1800) -> DataFrame:
     """Usage sessions per key, separated by more than half an hour of silence."""
@@ -349,3 +360,8 @@ def traffic_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int =
 def daily_total_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per key and day that late or corrected records changed after the day closed."""
     return ops.daily_total_restatements(flows(spark, tables_dir))
+
+
+def allowance_crossings(spark: SparkSession, tables_dir: str, allowance: int = 1_000_000) -> DataFrame:
+    """When each key used up its data allowance, to notify or throttle subscribers."""
+    return ops.allowance_crossings(flows(spark, tables_dir), allowance)

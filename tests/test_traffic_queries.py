@@ -24,6 +24,7 @@ CASES = [
     (P.heavy_hitter_keys, P.HEAVY_HITTER_KEYS_SQL),
     (P.traffic_sessions, P.TRAFFIC_SESSIONS_SQL),
     (P.daily_total_restatements, P.DAILY_TOTAL_RESTATEMENTS_SQL),
+    (P.allowance_crossings, P.ALLOWANCE_CROSSINGS_SQL),
 ]
 
 
@@ -100,3 +101,14 @@ def test_restatements_follow_the_versions_of_a_record(spark):
            for r in daily_total_restatements(flow_rows(spark, rows)).collect()}
     assert got == {("late", 1): (1, 2, 7, 8), ("fixed", 1): (1, 1, 8, 9), ("old", 1): (1, 0, 7, 0), ("new", 1): (0, 1, 0, 7),
                    ("gone", 1): (1, 0, 7, 0)}
+
+
+def test_allowance_is_crossed_by_current_versions(spark):
+    from tallyfs.operators.traffic import allowance_crossings
+    rows = [(1, 10, 1, "a", 60), (2, 10, 2, "a", 30), (3, 10, 2, "a", 10), (4, 10, 3, "a", -50),  # reached by two at once, then falls
+            (4, 10, 3, "a", -50), (5, 10, 5, "b", 200), (5, 20, 5, "b", 99),                      # corrected below the allowance
+            (6, 10, 7.1, "", 150), (7, 10, 7.2, "", -100), (8, 10, 7.3, "", 60),                   # reached twice within a minute
+            (9, 10, None, "c", 500), (10, 10, 1, None, 500), (11, 10, 1, "d", -1), (12, 10, 900, "d", 101)]
+    got = {(r.key, round((r.crossed_at.hour * 60 + r.crossed_at.minute + r.crossed_at.second / 60), 1)): (r.used_bytes, r.total_bytes)
+           for r in allowance_crossings(flow_rows(spark, rows), 100).collect()}
+    assert got == {("a", 2): (100, 50), ("", 7.1): (150, 110), ("d", 900): (100, 100)}
