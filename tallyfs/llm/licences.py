@@ -2,22 +2,25 @@
 
 Texts that say the same get the same canonical form: case, punctuation and white
 space don't count, copyright lines are left out, and spellings that licences use for
-each other become one. A whole document and each of its lines and paragraphs are
-digested and joined with the digests of known licences. Longer licences are also
-sought inside the whole text, however it is cut into lines and paragraphs.
+each other become one. A licence is found wherever its words stand in a document: where
+its first and last words lie at the right distance, the text between them is digested,
+and the digests are joined with those of known licences.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfs.llm.batches import with_computed
-from tallyfs.llm.tables import small_or_shuffled, stored
+from tallyfs.llm.tables import stored
+from tallyfs.llm.words import SPACED, Words, find_words, gram_hashes
 from tallyfs.session import scratch_path
 from tallyfs.sources.tables import table_path
 
@@ -30,8 +33,10 @@ SPELLINGS = [
     (r"\bv(ersion)?(?=\d)", "version "), (r"\bv(?=\s\d)", "version"),
 ]
 
-# Licences of more characters take several lines, so they are sought in whole texts.
-LONG = 200
+# Words at either end of a licence that are compared before a text is digested.
+END_WORDS = 5
+# Words that a heading such as "The MIT License (MIT)" may have.
+TITLE_WORDS = 8
 
 # Public licence texts and the one-line notices in common use.
 KNOWN = [
@@ -101,66 +106,83 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(KNOWN + full + plain, "licence string, text string")
 
 
-def _long_licences(texts: pa.Array, known: list[tuple[str, str, list[str]]]) -> list:
-    """The digests of the ``known`` (digest, text, names) that each text holds; whether it
-    holds nothing else but a title; and how often, besides its equal lines and paragraphs."""
-    found = []
-    for text in texts.to_pylist():
-        flat, rows = f" {' '.join(text.split())} ", []
-        for digest, licence, names in known:
-            at, places, whole = flat.find(f" {licence} "), 0, False
-            while at >= 0:
-                end = at + len(licence) + 1
-                whole |= end == len(flat) - 1 and _is_title(flat[:at].split(), names)
-                at, places = flat.find(f" {licence} ", end), places + 1
-            if places:
-                lines, paragraphs = text.split("\n"), re.split("\n\n+", text)
-                parts = [text] + [p for p in paragraphs if "\n" in p and len(paragraphs) > 1] + lines * (len(lines) > 1)
-                rows.append((digest, whole, max(0, places - sum(" ".join(p.split()) == licence for p in parts))))
-        found.append(rows)
-    return [pa.array([[r[k] for r in rows] for rows in found], pa.list_(kind))
-            for k, kind in enumerate((pa.string(), pa.bool_(), pa.int32()))]
-
-
-def _is_title(words: list[str], names: list[str]) -> bool:
-    """Whether ``words`` are none or a heading such as "The MIT License (MIT)"."""
-    return not words or len(words) <= 8 and "license" in words and any(re.split(r"\W", n.lower())[0] in words for n in names)
+def _ends(texts: pa.Array) -> list:
+    """Each text's number of words, how many of them its ends have, and hashes of its ends."""
+    words = find_words(texts, SPACED)
+    size = np.diff(words.first)
+    end = np.minimum(size, END_WORDS)
+    head, tail = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
+    for n in np.unique(end[end > 0]).tolist():
+        at = end == n
+        head[at] = gram_hashes(words.hashes, n, words.first[:-1][at])
+        tail[at] = gram_hashes(words.hashes, n, words.first[1:][at] - n)
+    return [pa.array(size), pa.array(end), pa.array(head.view(np.int64)), pa.array(tail.view(np.int64))]
+
+
+def _between(words: Words, start: int, end: int) -> bytes:
+    """The words from ``start`` up to ``end``, joined by single spaces."""
+    return b" ".join(words.data[words.starts[start]:words.ends[end - 1]].tobytes().split()) if end > start else b""
+
+
+def _candidates(known: dict[int, np.ndarray], texts: pa.Array) -> list:
+    """Where each text has both ends of a licence: start, end and digest of the words
+    between, and what precedes them if they end the text and only a title may come before.
+
+    ``known`` has, for each number of words that ends may have, rows of head, tail and
+    size in order of the heads."""
+    words = find_words(texts, SPACED)
+    places = [np.zeros((0, 3), np.int64)]
+    for n, ends in known.items():
+        hashes = gram_hashes(words.hashes, n).view(np.int64)
+        first, last = np.searchsorted(ends[:, 0], hashes, "left"), np.searchsorted(ends[:, 0], hashes, "right")
+        at = np.flatnonzero(last > first)
+        count = (last - first)[at]
+        licence = np.arange(count.sum()) + np.repeat(first[at] - (np.cumsum(count) - count), count)
+        start = np.repeat(at, count)
+        end, row = start + ends[licence, 2], np.searchsorted(words.first, start, "right") - 1
+        fits = end <= words.first[row + 1]
+        start, end, row, licence = start[fits], end[fits], row[fits], licence[fits]
+        same = hashes[end - n] == ends[licence, 1]
+        places.append(np.stack([row, start, end], axis=1)[same])
+    found = [[] for _ in range(len(words))]
+    for row, start, end in np.unique(np.concatenate(places), axis=0).tolist():
+        first, last = words.first[row], words.first[row + 1]
+        alone = end == last and start - first <= TITLE_WORDS
+        found[row].append({"start": start - first, "end": end - first, "title": _between(words, first, start).decode() if alone else None,
+                           "digest": hashlib.sha256(_between(words, start, end)).hexdigest()})
+    return [pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("title", pa.string()), ("digest", pa.string())])))]
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, folder: str | None = None) -> DataFrame:
-    """Licences that a whole document, or one of its paragraphs or lines, states, and
-    longer ones anywhere in it.
+    """The licences that documents state, alone or anywhere in their text.
 
-    ``docs`` has doc_id and text, ``licences`` licence and text. Returns doc_id,
-    licence, whole (the document says nothing else, but may have a title) and places (how many of its
-    parts match), a row for each pair. Null texts and texts without letters or digits
-    match nothing. Rows with the same doc_id count as one document.
+    ``docs`` has doc_id and text, ``licences`` licence and text; four numbers for each of the
+    licences are held by every task. Returns doc_id, licence, whole (the document says
+    nothing else, but may have a title) and places (how often it is stated), a row for each
+    pair. A notice inside a longer licence is part of that one. Null texts and texts without letters or
+    digits match nothing. Rows with the same doc_id count as one document, and repeated rows once.
     """
     folder = folder or scratch_path(docs.sparkSession, "licences")
-    # never null, or the join would compute it twice to drop nulls
-    digest = lambda words: F.coalesce(F.sha2(canonical(words).cast("binary"), 256), F.lit(""))
-    known = stored(licences.select("licence", common_words(F.col("text")).alias("words")).where(canonical(F.col("words")) != "")
-                   .select("licence", digest(F.col("words")).alias("digest"), canonical(F.col("words")).alias("known_text")).distinct(),
-                   f"{folder}/known")
-    long = [tuple(r) for r in known.where(F.length("known_text") > LONG).groupBy("digest", "known_text")
-            .agg(F.collect_set("licence")).collect()]
-    known = known.drop("known_text")
-    # texts are put in common words once, and their parts are cut from these
-    texts = with_computed(docs.where("text is not null").select("doc_id", common_words(F.col("text")).alias("words")), "words",
-                          "digests array<string>, wholes array<boolean>, counts array<int>", lambda c: _long_licences(c, long)) \
-        .select("doc_id", "words", F.arrays_zip("digests", "wholes", "counts").alias("long"), F.split("words", "\n").alias("lines"), F.split("words", "\n\n+").alias("paragraphs"))
-    part = lambda words, whole=False: F.struct(
-        words.alias("part"), F.lit(whole).alias("whole"), F.lit(None).cast("string").alias("digest"), F.lit(1).alias("n"))
-    inside = F.transform("long", lambda r: F.struct(
-        F.lit("").alias("part"), r.wholes.alias("whole"), r.digests.alias("digest"), r.counts.alias("n")))
-    # one line is no paragraph, and a text of one part is whole
-    paragraphs = F.filter("paragraphs", lambda p: p.contains("\n") & (F.size("paragraphs") > 1))
-    lines = F.filter("lines", lambda p: (p != "") & (F.size("lines") > 1))
-    # no list is empty, but a plain explode would build each a second time to check that
-    parts = texts.select("doc_id", F.explode_outer(F.concat(
-        F.array(part(F.col("words"), True)), F.transform(F.concat(paragraphs, lines), lambda p: part(p)), inside)).alias("p"))
-    return (parts.select("doc_id", "p.whole", "p.n", F.coalesce("p.digest", digest(F.col("p.part"))).alias("digest")).join(small_or_shuffled(known), "digest")
-            .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole"), F.sum("n").alias("places")))
+    known = stored(with_computed(licences.select("licence", canonical(common_words(F.col("text"))).alias("words")).where("words != ''"),
+                                 "words", "size long, ends long, head long, tail long", _ends)
+                   .withColumn("digest", F.sha2(F.col("words").cast("binary"), 256)).drop("words"), f"{folder}/known")
+    ends = {}
+    for r in known.select("ends", "head", "tail", "size").distinct().orderBy("ends", "head", "tail", "size").collect():
+        ends.setdefault(r.ends, []).append((r.head, r["tail"], r["size"]))
+    ends = {n: np.array(rows, np.int64) for n, rows in ends.items()}
+    names = known.groupBy("digest").agg(F.collect_set("licence").alias("licences"))
+
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), common_words(F.col("text")).alias("words"))
+    found = with_computed(texts, "words", "found array<struct<start: long, end: long, title: string, digest: string>>",
+                          lambda c: _candidates(ends, c)).select("doc_id", "text_key", F.inline("found"))
+    # in this order a place is inside an earlier one if it doesn't end behind all of them
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    stated = (found.join(names, "digest").withColumn("covered", F.max("end").over(earlier))
+              .where("covered is null or end > covered").withColumn("licence", F.explode("licences")))
+    heading = F.split("title", " ")
+    named = F.array_contains(heading, F.lower(F.regexp_extract("licence", r"^\w+", 0))) & F.array_contains(heading, "license")
+    return (stated.withColumn("whole", F.coalesce((F.col("title") == "") | named, F.lit(False)))
+            .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole"), F.count(F.lit(1)).alias("places")))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
