@@ -301,3 +301,27 @@ def test_moving_a_link_to_a_folder_keeps_the_link(spark, scratch):
                                  "request_id long, src string, target string, action string, src_is_dir boolean, requested_at string")
     assert copy_files(plan, scratch + "/work", delete_source=True).first().status == "moved"
     assert os.path.islink(target) and not os.path.lexists(link) and os.path.isdir(os.path.join(scratch, "real"))
+
+
+def test_verifying_copies_reads_only_what_is_stored(spark, scratch):
+    from tallyfs.sources.transfer import copy_files, verify_copies
+    source, size = os.path.join(scratch, "source"), 1 << 40  # a tebibyte, nearly all of it holes
+    os.makedirs(source)
+    for name in ("same", "changed", "shorter", "missing"):
+        with open(os.path.join(source, name), "wb") as f:
+            f.write(b"start")
+            f.seek(size // 2)
+            f.write(b"middle")
+            f.truncate(size)
+    open(os.path.join(source, "empty"), "wb").close()
+    out, work = os.path.join(scratch, "out"), os.path.join(scratch, "work")
+    plan = spark.createDataFrame([(1, source, out, "create", True), (2, os.path.join(source, "same"), out + "-2", "create", False)],
+                                 "request_id long, src string, target string, action string, src_is_dir boolean")
+    copy_files(plan, work).collect()
+    assert sorted(tuple(r) for r in verify_copies(spark, work).collect()) == [(1, 5, 4 * size, 0), (2, 1, size, 0)]
+    with open(os.path.join(out, "changed"), "r+b") as f:
+        f.seek(size - 1)
+        f.write(b"!")
+    os.truncate(os.path.join(out, "shorter"), size - 1)
+    os.remove(os.path.join(out, "missing"))
+    assert sorted(tuple(r) for r in verify_copies(spark, work).collect()) == [(1, 5, 4 * size, 3), (2, 1, size, 0)]
