@@ -51,3 +51,10 @@ def test_all_stages(spark, scratch):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert set(got) == set(range(60)) - {7}
     assert all(r.text_sha256 == hashlib.sha256(good[i].encode()).hexdigest() and r.n_tokens == len(r.ids) for i, r in got.items())
+
+
+def test_tokens_take_one_python_worker_a_task(spark, scratch):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, scratch)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.text_sha256 for r in tokens.collect()} == {1: hashlib.sha256(b"some text").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
